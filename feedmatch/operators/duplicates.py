@@ -4,10 +4,10 @@ All copies of a repeated key are flagged, the first included.  Ids compare as
 exact text.  Null ids count as one key: every null-id row is flagged when more
 than one exists.
 
-The count per key is a grouped aggregate with map-side partial counts.  It
-joins back on ``(key, salt)`` so that a hot key spreads over many tasks, and
-null keys are counted by a scalar subquery instead of being shuffled into one
-partition.
+The count per key is a grouped aggregate with map-side partial counts, joined
+back on the key.  Null keys are counted by a scalar subquery instead of being
+shuffled into one partition.  Rows of keys too hot for one task read their
+count from a broadcast of the (bounded) hot-key list instead of the shuffle.
 """
 
 from __future__ import annotations
@@ -21,12 +21,17 @@ from feedmatch.operators import skew
 def flag_duplicates(df: DataFrame, key: str, flag: str) -> DataFrame:
     """Every row of ``df`` plus ``flag``: true when another row has the same key."""
     keyed = df.where(F.col(key).isNotNull())
-    stats = (keyed.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_none", F.lit(0)))
-    hot = skew.hot_keys(stats, "_n", "_none")
-    rows = skew.salt_rows(keyed, key, hot, left=True).alias("r")
-    salted = skew.salt_stats(stats, hot).alias("s")
-    joined = rows.join(salted, (F.col(f"r.{key}") == F.col("s._key")) & (F.col("r._salt") == F.col("s._salt")))
-    flagged = joined.select(*[F.col(f"r.{c}") for c in df.columns], (F.col("s._n") > 1).alias(flag))
+    stats = (keyed.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_np"))
+             .withColumn("_nl", F.lit(0).cast("bigint")))
+    hot = skew.find_hot_keys(df.sparkSession, stats)
+    counts = stats.select(F.col("_key").alias(key), "_np")
+    if hot is None:
+        flagged = keyed.join(counts, key).select(*df.columns, (F.col("_np") > 1).alias(flag))
+    else:
+        h = hot.select(F.col("_key").alias(key), "_np")
+        hot_rows = keyed.join(h, key).select(*df.columns, (F.col("_np") > 1).alias(flag))
+        cold_rows = (keyed.join(h.select(key), key, "left_anti").join(counts, key)
+                     .select(*df.columns, (F.col("_np") > 1).alias(flag)))
+        flagged = hot_rows.unionByName(cold_rows)
     nulls = df.where(F.col(key).isNull()).select(*df.columns, (skew.null_count(df, key) > 1).alias(flag))
     return flagged.unionByName(nulls)

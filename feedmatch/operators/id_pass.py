@@ -5,20 +5,21 @@ Every processor row pairs with every ledger row whose ``external_id`` equals its
 either side appear once with the other side's columns null.  ``_merge`` records
 where a row came from: ``both``, ``left_only`` or ``right_only``.
 
-Plan shape.  Rather than a full outer join (which Spark cannot split when a key
-is skewed), per-key counts of both feeds are computed once with partial
-aggregation, attached to each side's rows on ``(key, salt)``, and then:
-
-- rows whose key exists on the other side are inner-joined on ``(key, salt)``;
-- the remaining rows are the left-only and right-only rows, with no join at all.
-
-Each feed is shuffled once; the pairing join reuses that partitioning.  The
-duplicate flags come from the same counts.  Null ids never join (unless
-``null_safe`` is set); their flags come from scalar null counts.
+Plan shape.  Per-key counts of both feeds (partial aggregation, then a full
+outer join of two small count tables) are joined back to each side's rows on
+the key.  Rows whose key exists on the other side are inner-joined; the others
+are the left-only and right-only rows, with no outer join at all.  The count
+tables, the join-backs and the pairing join all share one hash partitioning on
+the id, so each feed is shuffled once.  The duplicate flags come from the same
+counts.  Null ids never join (unless ``null_safe``); their flags come from
+scalar null counts.  Keys hot enough to overload one task take the salted path
+described in ``feedmatch.operators.skew``.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ from feedmatch.operators import skew
 from feedmatch.operators.columns import L_COLS, P_COLS, PASS1_COLS, null_columns, suffix_ledger, suffix_processor
 
 
+class PassOne(NamedTuple):
+    """Pass-one rows by origin, each in the pass-one column order."""
+
+    both: DataFrame
+    left_only: DataFrame
+    right_only: DataFrame
+
+    def rows(self) -> DataFrame:
+        return self.both.unionByName(self.left_only).unionByName(self.right_only)
+
+
 def key_stats(p: DataFrame, l: DataFrame) -> DataFrame:
     """(_key, _np, _nl): rows per id in the processor (txn_id) and ledger (external_id)."""
     pc = p.where(F.col("txn_id").isNotNull()).groupBy(F.col("txn_id").alias("_key")).agg(F.count(F.lit(1)).alias("_np"))
@@ -35,39 +47,64 @@ def key_stats(p: DataFrame, l: DataFrame) -> DataFrame:
             .select("_key", F.coalesce("_np", F.lit(0)).alias("_np"), F.coalesce("_nl", F.lit(0)).alias("_nl")))
 
 
-def _attach(rows: DataFrame, key: str, stats: DataFrame, hot: DataFrame, left: bool) -> DataFrame:
-    r = skew.salt_rows(rows, key, hot, left=left).alias("r")
-    s = skew.salt_stats(stats, hot).alias("s")
-    j = r.join(s, (F.col(f"r.{key}") == F.col("s._key")) & (F.col("r._salt") == F.col("s._salt")))
-    return j.select(*[F.col(f"r.{c}") for c in rows.columns], F.col("r._salt"), F.col("r._replica"),
-                    F.col("s._np"), F.col("s._nl"))
+def _pair(pb: DataFrame, lb: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    a, b = pb.alias("pb"), lb.alias("lb")
+    cond = F.col("pb.txn_id") == F.col("lb.external_id")
+    for k in extra_keys:
+        cond = cond & (F.col(f"pb.{k}") == F.col(f"lb.{k}"))
+    return a.join(b, cond).select(*[F.col(f"pb.{c}") for c in P_COLS], *[F.col(f"lb.{c}") for c in L_COLS],
+                                  F.lit("both").alias("_merge"))
+
+
+def _keyed_parts(p: DataFrame, l: DataFrame, counts: DataFrame):
+    """(both, left-only processor rows, right-only ledger rows) for keys joined via ``counts``."""
+    pk = (p.join(counts.withColumnRenamed("_key", "txn_id"), "txn_id")
+          .withColumn("dup_flag_p", F.col("_np") > 1))
+    lk = (l.join(counts.withColumnRenamed("_key", "external_id"), "external_id")
+          .withColumn("dup_flag_l", F.col("_nl") > 1))
+    both = _pair(pk.where(F.col("_nl") > 0), lk.where(F.col("_np") > 0))
+    return both, pk.where(F.col("_nl") == 0).select(*P_COLS), lk.where(F.col("_np") == 0).select(*L_COLS)
+
+
+def _hot_parts(p: DataFrame, l: DataFrame, hot: DataFrame):
+    """Same as ``_keyed_parts`` for hot keys: counts from the broadcast list, pairs salted."""
+    pk = (p.join(hot.withColumnRenamed("_key", "txn_id"), "txn_id").withColumn("dup_flag_p", F.col("_np") > 1))
+    lk = (l.join(hot.withColumnRenamed("_key", "external_id"), "external_id")
+          .withColumn("dup_flag_l", F.col("_nl") > 1))
+    pb = skew.salt(pk.where(F.col("_nl") > 0), F.col("_rep_left"), F.col("_ns"))
+    lb = skew.salt(lk.where(F.col("_np") > 0), ~F.col("_rep_left"), F.col("_ns"))
+    both = _pair(pb, lb, ("_salt",))
+    return both, pk.where(F.col("_nl") == 0).select(*P_COLS), lk.where(F.col("_np") == 0).select(*L_COLS)
 
 
 def id_pass(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False) -> DataFrame:
     """Pass-one rows with duplicate flags and ``_merge``, in the reconciled column order."""
+    return id_pass_parts(p_typed, l_typed, null_safe).rows()
+
+
+def id_pass_parts(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False) -> PassOne:
+    """Pass one split by origin, so later steps can touch only the unpaired rows."""
     p = suffix_processor(p_typed)
     l = suffix_ledger(l_typed)
     stats = key_stats(p, l)
-    hot = skew.hot_keys(stats, "_np", "_nl")
+    hot = skew.find_hot_keys(p.sparkSession, stats)
 
-    pk = _attach(p.where(F.col("txn_id").isNotNull()), "txn_id", stats, hot, left=True)
-    lk = _attach(l.where(F.col("external_id").isNotNull()), "external_id", stats, hot, left=False)
-    pk = pk.withColumn("dup_flag_p", F.col("_np") > 1)
-    lk = lk.withColumn("dup_flag_l", F.col("_nl") > 1)
-
-    pb = pk.where(F.col("_nl") > 0).alias("pb")
-    lb = lk.where(F.col("_np") > 0).alias("lb")
-    both = (pb.join(lb, (F.col("pb.txn_id") == F.col("lb.external_id")) & (F.col("pb._salt") == F.col("lb._salt")))
-            .select(*[F.col(f"pb.{c}") for c in P_COLS], *[F.col(f"lb.{c}") for c in L_COLS],
-                    F.lit("both").alias("_merge")))
+    p_keyed = p.where(F.col("txn_id").isNotNull())
+    l_keyed = l.where(F.col("external_id").isNotNull())
+    if hot is None:
+        both, left_only, right_only = _keyed_parts(p_keyed, l_keyed, stats)
+    else:
+        hk = hot.select("_key")
+        cold = _keyed_parts(p_keyed.join(hk.withColumnRenamed("_key", "txn_id"), "txn_id", "left_anti"),
+                            l_keyed.join(hk.withColumnRenamed("_key", "external_id"), "external_id", "left_anti"),
+                            stats)
+        warm = _hot_parts(p_keyed, l_keyed, hot)
+        both, left_only, right_only = (c.unionByName(w) for c, w in zip(cold, warm))
 
     p_null_n = skew.null_count(p, "txn_id")
     l_null_n = skew.null_count(l, "external_id")
     p_null = p.where(F.col("txn_id").isNull()).withColumn("dup_flag_p", p_null_n > 1)
     l_null = l.where(F.col("external_id").isNull()).withColumn("dup_flag_l", l_null_n > 1)
-
-    left_only = pk.where(~F.col("_replica") & (F.col("_nl") == 0)).select(*P_COLS)
-    right_only = lk.where(~F.col("_replica") & (F.col("_np") == 0)).select(*L_COLS)
     if null_safe:
         both = both.unionByName(_null_pairs(p_null, l_null, p_null_n, l_null_n))
         left_only = left_only.unionByName(p_null.where(l_null_n == 0).select(*P_COLS))
@@ -76,9 +113,9 @@ def id_pass(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False) ->
         left_only = left_only.unionByName(p_null.select(*P_COLS))
         right_only = right_only.unionByName(l_null.select(*L_COLS))
 
-    left_rows = left_only.select(*P_COLS, *null_columns(lk, L_COLS), F.lit("left_only").alias("_merge"))
-    right_rows = right_only.select(*null_columns(pk, P_COLS), *L_COLS, F.lit("right_only").alias("_merge"))
-    return both.unionByName(left_rows).unionByName(right_rows).select(*PASS1_COLS)
+    left_rows = left_only.select(*P_COLS, *null_columns(l_null, L_COLS), F.lit("left_only").alias("_merge"))
+    right_rows = right_only.select(*null_columns(p_null, P_COLS), *L_COLS, F.lit("right_only").alias("_merge"))
+    return PassOne(both.select(*PASS1_COLS), left_rows.select(*PASS1_COLS), right_rows.select(*PASS1_COLS))
 
 
 def _null_pairs(p_null: DataFrame, l_null: DataFrame, p_n, l_n) -> DataFrame:
@@ -90,14 +127,8 @@ def _null_pairs(p_null: DataFrame, l_null: DataFrame, p_n, l_n) -> DataFrame:
     big = F.greatest(p_n, l_n)
     ns = F.least(F.lit(skew.MAX_SALTS), F.greatest(F.lit(1), F.ceil(big / F.lit(skew.ROWS_PER_SALT)))).cast("int")
     rep_left = p_n < l_n
-
-    def salted(df: DataFrame, left: bool) -> DataFrame:
-        replicate = rep_left if left else ~rep_left
-        drawn = F.floor(F.rand(skew.SALT_SEED) * ns).cast("int")
-        return df.withColumn("_salt", F.explode(F.when(replicate, F.sequence(F.lit(0), ns - 1)).otherwise(F.array(drawn))))
-
-    a = salted(p_null, True).alias("a")
-    b = salted(l_null, False).alias("b")
+    a = skew.salt(p_null, rep_left, ns).alias("a")
+    b = skew.salt(l_null, ~rep_left, ns).alias("b")
     return (a.join(b, F.col("a._salt") == F.col("b._salt"))
             .select(*[F.col(f"a.{c}") for c in P_COLS], *[F.col(f"b.{c}") for c in L_COLS],
                     F.lit("both").alias("_merge")))

@@ -1,23 +1,27 @@
 """Hot-key handling for joins on feed ids.
 
 Any key may hold a large share of a feed (placeholder ids, resent batches).  A
-plain shuffle on the key would send all of its rows to one task.  Keys whose
-row count exceeds ``HOT_KEY_ROWS`` on either side are split into salts:
+plain shuffle on the key would send all of its rows to one task, and pairing
+n x k rows of one key would run in that task too.
+
+``find_hot_keys`` looks at the per-key counts once, before the main plan is
+built, and returns at most ``MAX_HOT_KEYS`` keys whose count on either side
+exceeds ``HOT_KEY_ROWS`` (the largest first).  That list has a proven size, so
+it is broadcast.  Rows of hot keys then take a salted path:
 
 - the larger side's rows get a salt drawn uniformly in [0, n_salts);
 - the smaller side's rows are replicated once per salt;
-- per-key statistics are replicated once per salt.
 
-Every other key has the single salt 0, so the exchange on ``(key, salt)`` is a
-plain hash partitioning for them.  The list of hot keys is capped at
-``MAX_HOT_KEYS`` rows (the largest keys first) so its broadcast has a proven
-size; keys beyond the cap are not dropped, they just take the unsalted path.
+so the pairs of one hot key are produced by n_salts tasks.  Keys beyond the cap
+are not dropped: they take the ordinary hash-partitioned path.  When no key is
+hot (the usual case) the plan has no salting at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
@@ -25,44 +29,45 @@ ROWS_PER_SALT = 250_000
 MAX_SALTS = 4096
 SALT_SEED = 7
 
+HOT_SCHEMA = T.StructType([
+    T.StructField("_key", T.StringType()), T.StructField("_np", T.LongType()),
+    T.StructField("_nl", T.LongType()), T.StructField("_ns", T.IntegerType()),
+    T.StructField("_rep_left", T.BooleanType()),
+])
+
+
+def salts_for(big: int) -> int:
+    return int(min(MAX_SALTS, max(2, -(-big // ROWS_PER_SALT))))
+
 
-def hot_keys(stats: DataFrame, left_n: str, right_n: str,
-             hot_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS,
-             rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Bounded, broadcast list of hot keys: (_key, _ns salts, _rep_left).
+def find_hot_keys(spark: SparkSession, stats: DataFrame, left_n: str = "_np", right_n: str = "_nl",
+                  hot_rows: int | None = None, max_keys: int | None = None) -> DataFrame | None:
+    """Broadcastable frame of hot keys with their salt counts, or None when there are none.
 
-    ``_rep_left`` is true when the left side is the smaller one and is replicated.
+    Runs one small job over the per-key counts; the result is bounded by
+    ``max_keys`` rows.
     """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
     big = F.greatest(F.col(left_n), F.col(right_n))
-    hot = (stats.where(big > hot_rows)
-           .orderBy(big.desc(), F.col("_key"))
-           .limit(max_keys)
-           .select("_key",
-                   F.least(F.lit(MAX_SALTS), F.greatest(F.lit(2), F.ceil(big / rows_per_salt))).cast("int").alias("_ns"),
-                   (F.col(left_n) < F.col(right_n)).alias("_rep_left")))
-    return F.broadcast(hot)
+    rows = (stats.where(big > hot_rows).orderBy(big.desc(), F.col("_key")).limit(max_keys)
+            .select("_key", F.col(left_n).alias("_np"), F.col(right_n).alias("_nl")).collect())
+    if not rows:
+        return None
+    data = [(r["_key"], int(r["_np"]), int(r["_nl"]), salts_for(max(r["_np"], r["_nl"])),
+             bool(r["_np"] < r["_nl"])) for r in rows]
+    return F.broadcast(spark.createDataFrame(data, HOT_SCHEMA))
 
 
-def salt_rows(rows: DataFrame, key: str, hot: DataFrame, left: bool) -> DataFrame:
-    """Add ``_salt`` and ``_replica`` to one side's rows (non-null keys only).
+def salt(rows: DataFrame, replicate: Column, n_salts: Column) -> DataFrame:
+    """Add ``_salt``: replicated rows get every salt, others one drawn uniformly.
 
-    Hot keys on their replicated side yield one row per salt, flagged
-    ``_replica``; such copies are only for pairing and never counted alone.
+    The draw is seeded, so a recomputed task over the same input split draws
+    the same salts.
     """
-    tagged = rows.alias("_rows").join(hot.alias("_hot"), F.col(f"_rows.{key}") == F.col("_hot._key"), "left")
-    ns = F.coalesce(F.col("_ns"), F.lit(1))
-    replicate = F.coalesce(F.col("_rep_left") == F.lit(left), F.lit(False))
-    drawn = F.floor(F.rand(SALT_SEED) * ns).cast("int")
-    salts = F.when(replicate, F.sequence(F.lit(0), ns - 1)).otherwise(F.array(drawn))
-    return tagged.select(*[F.col(f"_rows.{c}") for c in rows.columns], F.explode(salts).alias("_salt"),
-                         replicate.alias("_replica"))
-
-
-def salt_stats(stats: DataFrame, hot: DataFrame) -> DataFrame:
-    """Per-key statistics replicated once per salt of their key."""
-    ns = F.coalesce(F.col("_ns"), F.lit(1))
-    tagged = stats.join(hot, "_key", "left")
-    return tagged.select(*stats.columns, F.explode(F.sequence(F.lit(0), ns - 1)).alias("_salt"))
+    drawn = F.floor(F.rand(SALT_SEED) * n_salts).cast("int")
+    salts = F.when(replicate, F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(drawn))
+    return rows.withColumn("_salt", F.explode(salts))
 
 
 def null_count(df: DataFrame, key: str) -> Column:

@@ -14,67 +14,58 @@ from pyspark.sql import functions as F
 from feedmatch.functions.money import rate_pct
 from feedmatch.operators import heuristic
 from feedmatch.operators.columns import FILLED_COLS, L_COLS, PASS1_COLS, RECONCILED_COLS
-from feedmatch.operators.id_pass import id_pass
+from feedmatch.operators.id_pass import PassOne, id_pass_parts
 from feedmatch.operators.verdict import match_flag
 from feedmatch.rules import DEFAULT, Rules
 
 SUMMARY_COLS = ("total_processor_rows", "total_ledger_rows", "matched_rows", "match_rate_pct", "exceptions_rows")
 
 
-def heuristic_inputs(pass1: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+def heuristic_inputs(parts: PassOne, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """(eligible processor leftovers, ledger leftovers with amt_round) for pass two."""
-    a = heuristic.eligible_processor(pass1, rules.money)
+    a = heuristic.eligible_processor(parts.left_only, rules.money)
     b = heuristic.ledger_leftovers(
-        heuristic.eligible_ledger(pass1, rules.money, unique_only=rules.one_to_one), rules.money)
+        heuristic.eligible_ledger(parts.right_only, rules.money, unique_only=rules.one_to_one), rules.money)
     return a, b
 
 
-def heuristic_choice(pass1: DataFrame, rules: Rules) -> DataFrame:
+def heuristic_choice(parts: PassOne, rules: Rules) -> DataFrame:
     """One row per eligible processor leftover with a candidate: the posting it takes."""
-    a, b = heuristic_inputs(pass1, rules)
+    a, b = heuristic_inputs(parts, rules)
     return heuristic.choice_rows(heuristic.choose(a, b, [rules.date_window]), rules.date_window)
 
 
-def _fill_shared(pass1: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Copy the five matching fields of each choice into its processor row."""
-    open_rows = pass1.where(F.col("_merge") == "left_only")
-    rest = pass1.where(F.col("_merge") != "left_only")
-    c = chosen.select("txn_id", *[F.col(n).alias(f"_f_{n}") for n in FILLED_COLS])
-    filled = (open_rows.join(c, "txn_id", "left")
-              .select(*[F.coalesce(F.col(n), F.col(f"_f_{n}")).alias(n) if n in FILLED_COLS else F.col(n)
-                        for n in PASS1_COLS]))
-    return rest.unionByName(filled)
+def _fill(open_rows: DataFrame, given: DataFrame, columns) -> DataFrame:
+    """Copy ``columns`` of ``given`` (keyed by txn_id) into the matching open rows."""
+    g = given.select("txn_id", *[F.col(n).alias(f"_f_{n}") for n in columns])
+    return (open_rows.join(g, "txn_id", "left")
+            .select(*[F.coalesce(F.col(n), F.col(f"_f_{n}")).alias(n) if n in columns else F.col(n)
+                      for n in PASS1_COLS]))
 
 
-def _fill_consumed(pass1: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One-to-one fill: each posting goes to the least txn_id that chose it, with
-    all ledger columns, and its own ledger-only row is removed."""
+def fill_pass_two(parts: PassOne, rules: Rules) -> DataFrame:
+    """All rows after pass two.
+
+    Shared (default): each choice's five matching fields are copied into its
+    processor row; the posting keeps its own row.  One-to-one: each posting goes
+    to the least txn_id that chose it, with all ledger columns, and its own
+    ledger-only row is removed.
+    """
+    chosen = heuristic_choice(parts, rules)
+    if not rules.one_to_one:
+        return parts.both.unionByName(_fill(parts.left_only, chosen, FILLED_COLS)).unionByName(parts.right_only)
     winners = chosen.groupBy("external_id").agg(F.min("txn_id").alias("txn_id"))
-    postings = pass1.where((F.col("_merge") == "right_only") & F.col("external_id").isNotNull()
-                           & ~F.coalesce(F.col("dup_flag_l"), F.lit(False)))
-    given = winners.join(postings.select(*L_COLS), "external_id").select(
-        "txn_id", *[F.col(n).alias(f"_f_{n}") for n in L_COLS])
-    open_rows = pass1.where(F.col("_merge") == "left_only")
-    filled = (open_rows.join(given, "txn_id", "left")
-              .select(*[F.coalesce(F.col(n), F.col(f"_f_{n}")).alias(n) if n in L_COLS else F.col(n)
-                        for n in PASS1_COLS]))
-    both = pass1.where(F.col("_merge") == "both")
-    ledger_only = pass1.where(F.col("_merge") == "right_only").join(winners.select("external_id"), "external_id",
-                                                                     "left_anti")
-    return both.unionByName(filled).unionByName(ledger_only.select(*PASS1_COLS))
-
-
-def fill_pass_two(pass1: DataFrame, rules: Rules) -> DataFrame:
-    chosen = heuristic_choice(pass1, rules)
-    if rules.one_to_one:
-        return _fill_consumed(pass1, chosen)
-    return _fill_shared(pass1, chosen)
+    postings = heuristic.eligible_ledger(parts.right_only, rules.money, unique_only=True)
+    given = winners.join(postings.select(*L_COLS), "external_id")
+    filled = _fill(parts.left_only, given, L_COLS)
+    ledger_only = parts.right_only.join(winners.select("external_id"), "external_id", "left_anti")
+    return parts.both.unionByName(filled).unionByName(ledger_only.select(*PASS1_COLS))
 
 
 def reconcile(p: DataFrame, l: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     """Reconciled rows of typed feeds ``p`` and ``l`` under ``rules``."""
-    pass1 = id_pass(p, l, null_safe=rules.null_safe_keys)
-    rows = fill_pass_two(pass1, rules)
+    parts = id_pass_parts(p, l, null_safe=rules.null_safe_keys)
+    rows = fill_pass_two(parts, rules)
     return rows.withColumn("match_flag", match_flag(rules)).select(*RECONCILED_COLS)
 
 

@@ -1,6 +1,8 @@
 -- Reconciled rows of processor_txns against ledger_postings, written for DuckDB
 -- as an independent statement of the reconciliation rules.  Placeholders:
 -- ${tolerance} (amount tolerance, a double) and ${window} (date window in days).
+-- The named steps (p, l, pf, lf, m1, a, b, cand, choice, m2, r) can be reused by
+-- replacing the final SELECT.
 WITH
 p AS (
   SELECT
@@ -72,6 +74,7 @@ m2 AS (
          m1.account, m1.status_l, m1.received_at_l, m1.dup_flag_l, m1._merge
   FROM m1 LEFT JOIN choice c ON m1._merge = 'left_only' AND m1.txn_id = c.txn_id
 )
+r AS (
 SELECT *,
   coalesce(txn_id IS NOT NULL AND external_id IS NOT NULL AND currency_p = currency_l
            AND settled_at IS NOT NULL AND posting_date IS NOT NULL
@@ -79,3 +82,5 @@ SELECT *,
            AND abs(amount_p - amount_l) <= ${tolerance}::DOUBLE
            AND NOT coalesce(dup_flag_p, false) AND NOT coalesce(dup_flag_l, false), false) AS match_flag
 FROM m2
+)
+SELECT * FROM r
