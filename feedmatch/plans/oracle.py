@@ -74,7 +74,7 @@ FINAL_SELECTS = {
     "unreconciled_amount_by_currency": """SELECT currency_p AS currency, count(*)::BIGINT AS rows,
   coalesce(sum(amount_p), 0.0) AS amount, count_if(amount_p IS NULL)::BIGINT AS rows_without_amount
   FROM r WHERE NOT match_flag AND external_id IS NULL GROUP BY currency_p""",
-    "posting_lag_distribution": """SELECT ((epoch_us(posting_date) - epoch_us(settled_at)) / 86400000000)::BIGINT AS lag_days,
+    "posting_lag_distribution": """SELECT trunc((epoch_us(posting_date) - epoch_us(settled_at)) / 86400000000.0)::BIGINT AS lag_days,
   count(*)::BIGINT AS pairs FROM r WHERE match_flag GROUP BY 1""",
     "currency_mismatch_pairs": """SELECT txn_id, external_id, entry_id, currency_p, currency_l, amount_p, amount_l FROM r
   WHERE txn_id IS NOT NULL AND external_id IS NOT NULL AND currency_p IS NOT NULL AND currency_l IS NOT NULL

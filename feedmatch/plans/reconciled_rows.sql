@@ -73,7 +73,7 @@ m2 AS (
          coalesce(m1.posting_date, c.posting_date) AS posting_date,
          m1.account, m1.status_l, m1.received_at_l, m1.dup_flag_l, m1._merge
   FROM m1 LEFT JOIN choice c ON m1._merge = 'left_only' AND m1.txn_id = c.txn_id
-)
+),
 r AS (
 SELECT *,
   coalesce(txn_id IS NOT NULL AND external_id IS NOT NULL AND currency_p = currency_l
