@@ -424,6 +424,36 @@ def fault_detection_check(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+# Id graphs -----------------------------------------------------------------------
+
+def transaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of ids linked by postings and by pass-two choices."""
+    from feedmatch.operators.graph import components, with_sizes
+    from feedmatch.sources.workdir import checkpoint_root
+    checkpoint_root(spark)
+    p, l = load_feeds(spark, folder)
+    nodes = (p.select(F.col("txn_id").alias("id")).unionByName(l.select(F.col("external_id").alias("id")))
+             .unionByName(l.select(F.col("entry_id").alias("id"))).where(F.col("id").isNotNull()))
+    choice = choose_postings(id_pass_parts(p, l), DEFAULT)
+    edges = (l.select(F.col("entry_id").alias("src"), F.col("external_id").alias("dst"))
+             .unionByName(choice.select(F.col("txn_id").alias("src"), F.col("external_id").alias("dst"))))
+    return with_sizes(components(nodes, edges))
+
+
+def max_pair_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest one-to-one pairing of pass-two candidates whose posting reference is unique."""
+    from feedmatch.operators.assignment import max_pairing
+    from feedmatch.sources.shipping import ship_package
+    from feedmatch.sources.workdir import checkpoint_root
+    checkpoint_root(spark)
+    ship_package(spark)
+    parts = _parts(spark, folder)
+    a, b = heuristic_inputs(parts, DEFAULT)
+    once = b.groupBy("external_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("external_id")
+    edges = heuristic.candidates(a, b, DEFAULT.date_window).join(once, "external_id", "left_semi")
+    return max_pairing(edges)
+
+
 # Sketches -------------------------------------------------------------------------
 
 def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
