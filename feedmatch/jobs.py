@@ -454,6 +454,42 @@ def max_pair_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return max_pairing(edges)
 
 
+# Scores -------------------------------------------------------------------------
+
+def amount_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each processor payment's robust z-score of amount within its user and merchant."""
+    from feedmatch.operators.scoring import amount_anomaly_scores as score
+    return score(ingest_processor_feed(spark, folder))
+
+
+def match_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass-two candidates ranked by a model of how likely a pair is the same payment.
+
+    The model is fitted on pairs the id pass decided: id-paired rows as positives,
+    and as negatives the pairs with equal user, currency and cent amount within
+    the window whose ids differ.  Columns: txn_id, external_id,
+    match_probability, rank among the record's candidates (1 = most likely),
+    and held_out_auc of the model on a hashed fifth of the decided pairs.
+    """
+    from pyspark.sql import Window
+
+    from feedmatch.functions.money import round_cents
+    from feedmatch.operators.scoring import match_likelihood
+    p, l = load_feeds(spark, folder)
+    parts = id_pass_parts(p, l)
+    ps = suffix_processor(p).withColumn("amt_round", round_cents(F.col("amount_p")))
+    ls = suffix_ledger(l).withColumn("amt_round", round_cents(F.col("amount_l")))
+    blocked = heuristic.candidates(ps, ls, DEFAULT.date_window).where(F.col("txn_id") != F.col("external_id"))
+    blocked = blocked.join(ps.select("txn_id", "amount_p", "settled_at", "user_id_p").dropDuplicates(["txn_id"]),
+                           "txn_id")
+    a, b = heuristic_inputs(parts, DEFAULT)
+    cands = heuristic.candidates(a, b, DEFAULT.date_window).join(
+        a.select("txn_id", "amount_p", "settled_at", "user_id_p"), "txn_id")
+    scored, auc = match_likelihood(parts.both, blocked, cands)
+    rank = F.row_number().over(Window.partitionBy("txn_id").orderBy(F.col("match_probability").desc(), "external_id"))
+    return scored.select("*", rank.alias("rank"), F.lit(float(auc)).alias("held_out_auc"))
+
+
 # Sketches -------------------------------------------------------------------------
 
 def approx_distinct_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
