@@ -14,7 +14,7 @@ from feedmatch.plans import oracle
 from tests.frames import diff_sample, duckdb_rows, rows_of_spark, same_multiset
 
 STATEMENTS = oracle.statements()
-FOLDERS = ("sf0.001", "odd")
+FOLDERS = ("sf0.001", "odd", "sf0.01")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
