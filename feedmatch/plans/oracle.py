@@ -144,6 +144,34 @@ FINAL_SELECTS = {
   WHERE round(processor_amount, 2) <> round(ledger_amount, 2)""",
 }
 
+def _picked(seed: int, key: str, rate: float) -> str:
+    """DuckDB form of the hashed selector: first 8 hex digits of md5('seed:key') / 2^32 < rate."""
+    return (f"coalesce(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT / 4294967296.0 < {rate}, false)")
+
+
+P_TYPED = """txn_id, user_id_p AS user_id, merchant, amount_p AS amount, currency_p AS currency,
+  created_at, settled_at, status_p AS status, received_at_p AS received_at"""
+
+FINAL_SELECTS.update({
+    "inject_duplicate_rows": f"""SELECT {P_TYPED} FROM p UNION ALL SELECT {P_TYPED} FROM p WHERE {_picked(42, 'txn_id', 0.02)}""",
+    "withhold_payments": f"""SELECT txn_id, user_id_p AS user_id, merchant, amount_p AS amount, currency_p AS currency,
+  created_at, settled_at, CASE WHEN {_picked(8, 'txn_id', 0.02)} THEN 'missing_test_only' ELSE status_p END AS status,
+  received_at_p AS received_at FROM p""",
+    "conflicting_resends": """SELECT txn_id, count(*)::BIGINT AS copies,
+  count(DISTINCT (user_id, merchant, amount, currency, created_at, settled_at, status))::BIGINT AS versions,
+  min(received_at) AS first_received, max(received_at) AS last_received,
+  min(status ORDER BY status NULLS LAST) FILTER (WHERE received_at = mx) AS latest_status
+  FROM (SELECT *, max(received_at) OVER (PARTITION BY txn_id) AS mx FROM processor_txns WHERE txn_id IS NOT NULL)
+  GROUP BY txn_id
+  HAVING count(DISTINCT (user_id, merchant, amount, currency, created_at, settled_at, status)) > 1""",
+    "exact_duplicate_rows": """SELECT 'processor_txns' AS table_name, txn_id AS record_id, received_at, count(*)::BIGINT AS copies
+  FROM processor_txns
+  GROUP BY txn_id, user_id, merchant, amount, currency, created_at, settled_at, status, received_at HAVING count(*) > 1
+  UNION ALL
+  SELECT 'ledger_postings', entry_id, received_at, count(*)::BIGINT FROM ledger_postings
+  GROUP BY entry_id, external_id, user_id, amount, currency, posting_date, account, status, received_at HAVING count(*) > 1""",
+})
+
 SETTING_SUMMARIES = {"reconcile_strict": (0.01, 1), "reconcile_loose": (0.10, 3)}
 
 
