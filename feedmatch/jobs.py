@@ -446,7 +446,7 @@ def max_pair_assignment(spark: SparkSession, folder: str) -> DataFrame:
     from feedmatch.sources.shipping import ship_package
     from feedmatch.sources.workdir import checkpoint_root
     checkpoint_root(spark)
-    ship_package(spark)
+    ship_package()
     parts = _parts(spark, folder)
     a, b = heuristic_inputs(parts, DEFAULT)
     once = b.groupBy("external_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("external_id")

@@ -1,11 +1,12 @@
-"""Connected components of an id graph, by min-label propagation.
-
-Every node starts with its own id as label; each round a node takes the least
-label among itself and its neighbours.  Rounds repeat until no label changes,
-which takes as many rounds as the longest shortest path in a component (small
-for payment trails).  Each round is a join and a grouped ``min`` with partial
-aggregation; the labels are checkpointed every round so the lineage stays one
-round deep and a lost executor recomputes one round at most.
+"""Connected components of an id graph, by alternating star contractions.
+
+Each round rewires every edge towards the least id known nearby: first each node
+hands its larger neighbours to its least neighbour, then its smaller ones.  The
+number of rounds grows with the logarithm of the graph's size, also on long
+chains, and the graph ends as stars around the least id of each component.  A
+round is two grouped minimums and two joins, with no node's neighbours gathered
+in one place; each round's edges are checkpointed, so a lost executor costs one
+round at most.
 """
 
 from __future__ import annotations
@@ -13,28 +14,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from feedmatch.sources.workdir import checkpoint_root
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _hand_over(edges: DataFrame) -> DataFrame:
+    """Edges (hi, lo) in which each node's larger neighbours point to its least one."""
+    around = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (around.join(least, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _pull_in(edges: DataFrame) -> DataFrame:
+    """Edges (hi, lo) in which each node and its smaller neighbours point to the least of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(least, "hi").where(F.col("lo") > F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(least.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def stars(edges: DataFrame) -> DataFrame:
+    """(id, root) for every node of ``edges`` (src, dst) but the least of its component, the root."""
+    checkpoint_root(edges.sparkSession)
+    now = (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+           .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("hi") != F.col("lo"))).distinct()).checkpoint()
+    state = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")))
+    before, after = None, now.select(state).first()
+    while before != after:
+        now = _pull_in(_hand_over(now)).checkpoint()
+        before, after = after, now.select(state).first()
+    return now.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, cluster_id): the least id in each node's component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (both ids).
     """
-    both_ways = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-                 .distinct()).checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both_ways.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("cluster_id"))
+    return (nodes.select("id").distinct().join(stars(edges), "id", "left")
+            .select("id", F.coalesce("root", "id").alias("cluster_id")))
 
 
 def with_sizes(labelled: DataFrame) -> DataFrame:

@@ -1,37 +1,15 @@
-"""Make this package importable by Python workers.
+"""Let Python workers run this package's functions where it isn't installed.
 
-Pandas-backed operators run functions of this package inside Python workers.
-On a cluster the package normally ships with ``--py-files``; when it does not,
-``ship_package`` zips it once per SparkContext into the job folder and adds it
-with ``addPyFile``.
+Functions that operators hand to Python workers travel with their code instead
+of by import name, so a cluster's workers need no copy of the package.
 """
 
 from __future__ import annotations
 
-import os
-import zipfile
+import sys
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
 
-from feedmatch.sources.workdir import job_dir
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = job_dir(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    target = os.path.join(local, "feedmatch.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+def ship_package() -> None:
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])

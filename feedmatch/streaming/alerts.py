@@ -54,7 +54,7 @@ def _track_copies(key, batches, state):
 
 def duplicate_alerts(spark: SparkSession, processor_landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Run the duplicate-arrival stream to the end of the landed files; return current alerts."""
-    ship_package(spark)
+    ship_package()
     rows = type_processor(read_landing(spark, processor_landing, files_per_batch))
     keyed = rows.where(F.col("txn_id").isNotNull()).select("txn_id", epoch_micros(F.col("received_at")).alias("received_us"))
     alerts = keyed.groupBy("txn_id").applyInPandasWithState(
