@@ -35,6 +35,7 @@ PART, SUBPARTS, CHOSEN = 14, 4, 2
 PARTS = 16  # parts that give signatures; two sets at the very threshold share none once in 6,000 times, and far less above it
 LEAST = 4  # signatures of fewer shingles say too little and are left out
 SMALL = 11
+ENOUGH = 2  # open pairs a row at which all are compared at once
 
 _CHOICES = np.array([[k in c for k in range(SUBPARTS)] for c in combinations(range(SUBPARTS), CHOSEN)], np.uint64)
 
@@ -134,6 +135,37 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("src", "dst"))
 
 
+def _across(shared: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """(signature, set_key, root) of the signatures whose sets aren't all in one group yet."""
+    group = Window.partitionBy("signature")
+    if roots is None:
+        return shared.withColumn("root", F.col("set_key"))
+    return (shared.select("signature", "set_key").join(roots.select(F.col("id").alias("set_key"), "root"), "set_key", "left")
+            .select("signature", "set_key", F.coalesce("root", "set_key").alias("root"))
+            .withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group)})
+            .where(F.col("low") < F.col("high")).select("signature", "set_key", "root"))
+
+
+def _open_pairs(apart: DataFrame) -> tuple[int, int]:
+    """Rows, and pairs of sets that share a signature but no group."""
+    sizes = apart.groupBy("signature", "root").count().groupBy("signature").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("inside"))
+    rows, pairs = sizes.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2)).first()
+    return rows or 0, pairs or 0
+
+
+def _pairs_with_leaders(apart: DataFrame, turn: int) -> DataFrame:
+    """Each set with one leader, the first set of a signature in an order that changes with ``turn``."""
+    order = F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "root")
+    led = apart.withColumn("leader", F.min(order).over(Window.partitionBy("signature"))).where(F.col("root") != F.col("leader.root"))
+    return led.groupBy(F.col("set_key").alias("src")).agg(F.min("leader")["set_key"].alias("dst"))
+
+
+def _every_pair(apart: DataFrame) -> DataFrame:
+    """All pairs of sets that share a signature but no group."""
+    return (apart.alias("x").join(apart.alias("y"), "signature").where(F.col("x.root") < F.col("y.root"))
+            .select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Group near-duplicate texts of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -151,20 +183,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     group = Window.partitionBy("signature")
     shared = (_signed(docs, width, percent).withColumns({"least": F.min("set_key").over(group), "most": F.max("set_key").over(group)})
-              .where(F.col("least") < F.col("most")).select("signature", "set_key", "least").distinct().checkpoint())
+              .where(F.col("least") < F.col("most")).select("signature", "set_key").distinct().checkpoint())
     holders = (keyed.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
     sets = _sets(docs.join(holders.select("doc_id"), "doc_id", "left_semi"), width).dropDuplicates(["set_key"]).checkpoint()
 
-    first = shared.where(F.col("set_key") > F.col("least")).groupBy(F.col("set_key").alias("src")).agg(F.min("least").alias("dst"))
-    links = _linked(first, sets, percent).checkpoint()
-    joined = stars(links)
-    placed = (shared.join(joined.select(F.col("id").alias("set_key"), "root"), "set_key", "left")
-              .select("signature", "set_key", F.coalesce("root", "set_key").alias("root")))
-    apart = (placed.withColumns({"low": F.min("root").over(group), "high": F.max("root").over(group)})
-             .where(F.col("low") < F.col("high")).select("signature", "set_key", "root").checkpoint())
-    rest = (apart.alias("x").join(apart.alias("y"), "signature").where(F.col("x.root") < F.col("y.root"))
-            .select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst")).distinct())
-    roots = stars(links.unionByName(_linked(rest, sets, percent)))
+    apart, roots, links, before, turn = shared, None, None, None, 0
+    while True:
+        apart = _across(apart, roots).checkpoint()
+        rows, pairs = _open_pairs(apart)
+        settled = pairs <= ENOUGH * rows or before is not None and 2 * pairs > before
+        tried = _every_pair(apart) if settled else _pairs_with_leaders(apart, turn)
+        found = _linked(tried, sets, percent)
+        links = found if links is None else links.unionByName(found)
+        roots = stars(links).checkpoint()
+        if settled:
+            break
+        links, before, turn = roots.select(F.col("id").alias("src"), F.col("root").alias("dst")), pairs, turn + 1
 
     named = (keyed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"))
              .join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")
