@@ -1,8 +1,9 @@
 """Tell a text's language by how well it compresses after text of each language.
 
 Every language has a raw-content zstandard dictionary, a stretch of known text.
-A text is compressed once with each; the language whose dictionary gives the
-fewest bytes wins.  The margin to the second best, against the text's own size,
+A text is compressed once with each, every different word of it once and without
+case, digits and signs, which say nothing of a language.  The language whose
+dictionary gives the fewest bytes wins.  The margin to the second best, against the text's own size,
 says how clear the answer is.
 """
 
@@ -22,10 +23,15 @@ from feedmatch.sources.shipping import ship_package
 
 SAMPLES = 400  # texts of each language that make its dictionary
 PIECE = 400  # characters taken of each of them
-WINDOW = 1 << 16  # characters compressed at a time; whole texts are read, window by window
-NARROW = 0.01  # bytes saved over the second best language, as a part of the text's, below which a text is rejected
+LEVEL = 9
+NARROW = 0.005  # bytes saved over the second best language, as a part of the text's, below which a text is rejected
 
-_LETTER = regex.compile(r"\p{L}")
+_LETTERS = regex.compile(r"\p{L}+")
+
+
+def plain(text: str) -> bytes:
+    """Every different word once, in lower case, between spaces."""
+    return f" {' '.join(dict.fromkeys(_LETTERS.findall(text.lower())))} ".encode()
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,7 @@ def fit_languages(known: DataFrame, samples: int = SAMPLES) -> Languages:
     for row in picked.orderBy("order", "text").limit(4 * samples * len(counts)).collect():
         if len(contents[row.lang]) < samples:
             contents[row.lang].append(row.text)
-    return Languages({lang: "\n".join(texts).encode() for lang, texts in contents.items() if texts})
+    return Languages({lang: b"".join(map(plain, texts)) for lang, texts in contents.items() if texts})
 
 
 class Recogniser:
@@ -60,18 +66,20 @@ class Recogniser:
 
     def __init__(self, languages: Languages):
         self.names = list(languages.contents)
-        self.encoders = [
-            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(x, dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_content_size=False, write_dict_id=False)
-            for x in languages.contents.values()]
+        self.encoders = [self._encoder(x) for x in languages.contents.values()]
+
+    @staticmethod
+    def _encoder(content: bytes) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=LEVEL)
+        return zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False, write_dict_id=False)
 
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score from 0 to 1, whether the margin is wide enough)."""
-        if not text or not self.names or not _LETTER.search(text):
+        found = plain(text or "")
+        if not self.names or not found.strip():
             return "und", 0.0, False
-        lengths = [0] * len(self.names)
-        for at in range(0, len(text), WINDOW):
-            part = text[at : at + WINDOW].encode()
-            lengths = [n + len(x.compress(part)) for n, x in zip(lengths, self.encoders, strict=True)]
+        lengths = [len(x.compress(found)) for x in self.encoders]
         best = min(range(len(lengths)), key=lambda k: (lengths[k], k))
         second = min((n for k, n in enumerate(lengths) if k != best), default=2 * lengths[best])
         margin = (second - lengths[best]) / second

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from feedmatch.sources.shipping import ship_package
 from feedmatch.sources.workdir import checkpoint_root
 
 SHARE = 50_000  # pieces that one task packs; each task leaves a few sequences partly filled
-CACHED = 200_000  # words whose ids a worker remembers
+CACHED = 600_000  # words whose ids a worker remembers
+TOGETHER = 200  # texts whose new words are encoded at once
+MARKS = b".,;:!?*#$%&"
 
 CLOSE = bytes(4)
 
@@ -31,8 +34,9 @@ CLOSE = bytes(4)
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    The tokenizer never joins what white space divides, so every word is encoded
-    once and remembered.
+    The tokenizer ignores case and never joins what white space divides, nor a
+    letter or digit and the marks behind it.  So every word is encoded once, without
+    such marks, and remembered.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -40,17 +44,26 @@ class Encoder:
 
         self.tokenizer, self.known = Tokenizer.from_buffer(tokenizer), {}
 
-    def __call__(self, text: str) -> bytes:
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > CACHED:
-                self.known.clear()
-            new = list({x for x in words if x not in self.known})
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        split = [x.encode().lower().split() for x in texts]
+        known = self.known
+        if new := set(chain.from_iterable(split)).difference(known):
+            if len(known) > CACHED:
+                known = {x: known[x] for words in split for x in words if x in known}
+            ends = {x: body for x in new if (body := x.rstrip(MARKS)) != x and body[-1:].isalnum()}
+            parts = new.difference(ends).union(ends.values(), (x[len(body):] for x, body in ends.items()))
+            self._learn(list(parts.difference(known)), known)
+            known.update((x, known[body] + known[x[len(body):]]) for x, body in ends.items())
+        return (b"".join(map(known.__getitem__, words)) for words in split)
+
+    def _learn(self, words: list[bytes], known: dict[bytes, bytes]) -> None:
+        """Encode words as one text and tell their ids apart by where they begin."""
+        texts = [x.decode() for x in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(x) + 1 for x in texts)])
+        edges = (4 * np.searchsorted([x for x, _ in found.offsets], begins)).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        known.update((word, ids[a:b]) for word, a, b in zip(words, edges[:-1], edges[1:], strict=True))
 
 
 def _pieces(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
@@ -59,8 +72,9 @@ def _pieces(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:
         encode = Encoder(tokenizer)
         for batch in batches:
             owner, pieces = [], []
-            for k, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text or "") + CLOSE
+            texts = [x or "" for x in batch.column("text").to_pylist()]
+            for k, ids in enumerate(chain.from_iterable(encode(texts[at : at + TOGETHER]) for at in range(0, len(texts), TOGETHER))):
+                ids += CLOSE
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     owner.append(k)

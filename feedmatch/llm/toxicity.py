@@ -1,8 +1,9 @@
 """Find toxic texts by how well their words compress after toxic and ordinary text.
 
 Two zstandard dictionaries are trained, one on what sets toxic texts apart, one on
-ordinary text.  A window is one word between spaces behind a fixed carrier, which
-both dictionaries know and which keeps short windows from being stored unpacked.
+ordinary text.  A window is one word between two copies of a fixed carrier, which
+both dictionaries know: zstandard stores very short data unpacked and looks for no
+match in the last few bytes.
 A window speaks for toxicity when the toxic dictionary saves enough bytes over the
 ordinary one.  The size of the toxic dictionary, the bytes that are enough and the
 score for each number of such windows are calibrated on known texts that did not
@@ -26,11 +27,11 @@ from pyspark.sql.types import StructType
 from feedmatch.llm.samples import distinct_sample
 from feedmatch.sources.shipping import ship_package
 
-LABELLED = 12_000  # labelled texts that the dictionaries and thresholds are learned from
-SIZES = (12, 25, 50, 100, 200)  # words in the toxic dictionary, to choose from
+LABELLED = 8_000  # labelled texts that the dictionaries and thresholds are learned from
+SIZES = (10, 25, 50, 100, 200)  # words in the toxic dictionary, to choose from
 SAVED = (2, 3, 4, 5)  # bytes saved that may be enough
 COUNTS = 4  # this many windows or more count alike
-CACHED = 300_000  # words whose savings a worker remembers
+CACHED = 600_000  # words whose savings a worker remembers
 
 _WORD = re.compile(r"\w+")
 
@@ -38,8 +39,10 @@ _WORD = re.compile(r"\w+")
 def _encoder(words: list[str], carrier: bytes) -> zstandard.ZstdCompressor:
     content = " {} ".format(" ".join(reversed(words))).encode() + carrier
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_BTOPT, min_match=4, window_log=15, hash_log=13, chain_log=13, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
-    return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings)
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=15, hash_log=13, chain_log=13, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
+    known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    known.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
 
 class Savings:
@@ -53,7 +56,7 @@ class Savings:
         if found is None:
             if len(self.known) > CACHED:
                 self.known.clear()
-            window = self.carrier + f" {word} ".encode()
+            window = self.carrier + f" {word} ".encode() + self.carrier
             found = self.known[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
         return found
 
@@ -98,7 +101,7 @@ def fit_toxicity(labelled: DataFrame, most: int = LABELLED) -> Toxicity:
     if not toxic or not ordinary:
         return Toxicity([], [], b"", 1, [0.0] * (COUNTS + 1))
     telling, common = _telling(toxic, ordinary, *sizes), [x for x, _ in sorted(ordinary.items(), key=lambda x: (-x[1], x[0]))]
-    carrier = " ".join(common[:20]).encode() + b"|"
+    carrier = " ".join(common[:6]).encode() + b"|"
     label, best = np.array([x for _, x in rest]), None
     for size in SIZES:
         saved = Savings(telling[:size], common[:size], carrier)
