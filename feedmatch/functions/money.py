@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def round_cents(c: Column, money: str = "double") -> Column:
     """Round an amount to cents, halves to even.
@@ -24,27 +22,32 @@ def day_gap(a: Column, b: Column) -> Column:
 
     71 hours give 2 and 72 hours give 3, in either direction.
     """
-    return F.abs(F.timestamp_diff("DAY", a, b))
+    return F.abs(signed_day_lag(a, b))
 
 
 def signed_day_lag(start: Column, end: Column) -> Column:
-    """Whole days from start to end, truncated toward zero, with sign."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole days from start to end, truncated toward zero, with sign.
+
+    The difference of two timestamps without zone is an interval, so the session's
+    time zone and its clock changes play no part.
+    """
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 for a timestamp without zone (zone free)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 for a timestamp without zone, in any session time zone."""
+    since = ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    part = lambda name, micros: F.extract(F.lit(name), since) * F.lit(micros)
+    return (part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)).cast("bigint")
 
 
 def band_bucket(ts: Column, window_days: int) -> Column:
-    """Bucket of width window+1 days.
+    """Bucket of window+1 calendar days.
 
     Two timestamps whose whole-day gap is at most ``window_days`` lie less than
     window+1 days apart, so their buckets differ by at most one.
     """
-    width = (window_days + 1) * MICROS_PER_DAY
-    return F.floor(epoch_micros(ts) / F.lit(width)).cast("bigint")
+    return F.floor(F.unix_date(ts.cast("date")) / F.lit(window_days + 1)).cast("bigint")
 
 
 def within_tolerance(a: Column, b: Column, tolerance, money: str = "double") -> Column:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
 # A decimal number: optional sign, digits, optional point and digits, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS with an optional fraction.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 # Surrounding white space removed from amounts before they are read.
 _EDGE_SPACE = r"^\s+|\s+$"
 
-DECIMAL_TYPE = "decimal(30,12)"
+DECIMAL_TYPE = "decimal(38,12)"
 
 
 def is_missing(c: Column) -> Column:

@@ -54,7 +54,7 @@ def derive_ledger(p: DataFrame, seed: int = 9, key: str = "txn_id") -> DataFrame
     h = key_hash(F.col(key), seed)
     accounts = F.array(*[F.lit(a) for a in ACCOUNTS])
     return rows.select(
-        F.concat(F.lit("L"), F.lpad(F.monotonically_increasing_id().cast("string"), 12, "0")).alias("entry_id"),
+        F.format_string("L%012d", F.monotonically_increasing_id()).alias("entry_id"),
         F.col(key).alias("external_id"), "user_id", "amount", "currency",
         F.timestamp_add("DAY", F.pmod(h, F.lit(2)), F.col("settled_at")).alias("posting_date"),
         F.element_at(accounts, (F.pmod(h, F.lit(3)) + 1).cast("int")).alias("account"),

@@ -154,7 +154,7 @@ AGE_BUCKETS = (("0-2", 2), ("3-7", 7), ("8-30", 30))
 
 def unmatched_aging(r: DataFrame, as_of) -> DataFrame:
     """Unmatched processor rows bucketed by whole days from settlement to ``as_of`` (a column)."""
-    age = F.timestamp_diff("DAY", F.col("settled_at"), as_of)
+    age = signed_day_lag(F.col("settled_at"), as_of)
     bucket = F.when(F.col("settled_at").isNull(), F.lit("unknown"))
     for name, top in AGE_BUCKETS:
         bucket = bucket.when(age <= top, F.lit(name))
@@ -166,11 +166,12 @@ def unmatched_aging(r: DataFrame, as_of) -> DataFrame:
 def audit_sample(r: DataFrame, per_day: int = 20, seed: int = 17) -> DataFrame:
     """Up to ``per_day`` matched rows per settlement day, each equally likely, without replacement.
 
-    Each row gets a seeded uniform key and the lowest ``per_day`` keys per day
+    A matched row's txn_id is its own, so a hash of it and the seed is a uniform key
+    that stays the same however the rows are partitioned.  The lowest ``per_day`` keys per day
     are kept.  Spark plans the per-day limit as a group limit applied before and
     after the shuffle, so a busy day never ships more than ``per_day`` rows per
     task to the final ranking.
     """
-    m = matched(r).withColumn("_u", F.rand(seed))
-    w = Window.partitionBy(F.to_date("settled_at")).orderBy("_u")
+    m = matched(r).withColumn("_u", F.xxhash64(F.lit(seed), "txn_id"))
+    w = Window.partitionBy(F.to_date("settled_at")).orderBy("_u", "txn_id")
     return m.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= per_day).select(*RECONCILED_COLS)

@@ -56,7 +56,8 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFram
     """Read a landed feed as it is: parquet, or CSV with a header as all-text columns."""
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Quotes inside a field are doubled, and quoted fields may hold line breaks.
+        return spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     return spark.read.format(fmt).load(path)
 
 
