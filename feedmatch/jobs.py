@@ -68,11 +68,11 @@ def ledger_duplicate_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_id_groups(spark: SparkSession, folder: str) -> DataFrame:
     p, l = load_feeds(spark, folder)
-    s = key_stats(suffix_processor(p), suffix_ledger(l)).where((F.col("_np") > 1) | (F.col("_nl") > 1))
-    pairs = F.when((F.col("_np") > 0) & (F.col("_nl") > 0), F.col("_np") * F.col("_nl")) \
-        .otherwise(F.col("_np") + F.col("_nl"))
-    return s.select(F.col("_key").alias("id"), F.col("_np").alias("processor_rows"),
-                    F.col("_nl").alias("ledger_rows"), pairs.alias("pass1_rows"))
+    s = key_stats(p, l).where("_n_p > 1 or _n_l > 1")
+    pairs = F.when((F.col("_n_p") > 0) & (F.col("_n_l") > 0), F.col("_n_p") * F.col("_n_l")) \
+        .otherwise(F.col("_n_p") + F.col("_n_l"))
+    return s.select(F.col("_key").alias("id"), F.col("_n_p").alias("processor_rows"),
+                    F.col("_n_l").alias("ledger_rows"), pairs.alias("pass1_rows"))
 
 
 def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:

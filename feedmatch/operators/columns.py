@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Processor side of a reconciled row: typed feed column -> reconciled column.
@@ -26,15 +28,32 @@ RECONCILED_COLS = PASS1_COLS + ["match_flag"]
 FILLED_COLS = ("external_id", "user_id_l", "amount_l", "currency_l", "posting_date")
 
 
-def suffix_processor(p: DataFrame) -> DataFrame:
-    return p.select(*[F.col(src).alias(out) for src, out in PROCESSOR_SIDE])
+def quoted(names: Iterable[str]) -> list[Column]:
+    """Columns by exact name, also where a name holds a dot."""
+    return [F.col(f"`{name}`") for name in names]
+
+
+def extra_names(p: DataFrame, l: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
+    """Undocumented columns of each typed feed and their names in the reconciled table.
+
+    A column keeps its name, unless both feeds or the reconciled table have it:
+    then it ends in ``_p`` or ``_l``.
+    """
+    extra = [[c for c in feed.columns if c not in dict(side)] for feed, side in ((p, PROCESSOR_SIDE), (l, LEDGER_SIDE))]
+    taken = {c.lower() for c in RECONCILED_COLS} | {c.lower() for c in extra[0]} & {c.lower() for c in extra[1]}
+    named: tuple[dict[str, str], dict[str, str]] = ({}, {})
+    for columns, suffix, out in zip(extra, ("_p", "_l"), named):
+        for c in columns:
+            out[c] = c
+            while out[c].lower() in taken:
+                out[c] += suffix
+            taken.add(out[c].lower())
+    return named
 
 
-def suffix_ledger(l: DataFrame) -> DataFrame:
-    return l.select(*[F.col(src).alias(out) for src, out in LEDGER_SIDE])
+def suffix_processor(p: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    return p.select(*[F.col(f"`{src}`").alias(out) for src, out in (*PROCESSOR_SIDE, *(extra or {}).items())])
 
 
-def null_columns(template: DataFrame, names: list[str]) -> list:
-    """Typed null literals for the given columns of a template frame."""
-    types = {f.name: f.dataType for f in template.schema.fields}
-    return [F.lit(None).cast(types[n]).alias(n) for n in names]
+def suffix_ledger(l: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    return l.select(*[F.col(f"`{src}`").alias(out) for src, out in (*LEDGER_SIDE, *(extra or {}).items())])

@@ -4,10 +4,8 @@ All copies of a repeated key are flagged, the first included.  Ids compare as
 exact text.  Null ids count as one key: every null-id row is flagged when more
 than one exists.
 
-The count per key is a grouped aggregate with map-side partial counts, joined
-back on the key.  Null keys are counted by a scalar subquery instead of being
-shuffled into one partition.  Rows of keys too hot for one task read their
-count from a broadcast of the (bounded) hot-key list instead of the shuffle.
+Busy keys are counted first and their rows spread over many tasks; the rows of
+all other keys are counted where the shuffle on the key puts them.
 """
 
 from __future__ import annotations
@@ -16,22 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.operators import skew
+from feedmatch.operators.columns import quoted
 
 
-def flag_duplicates(df: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_duplicates(df: DataFrame, key: str, flag: str, rows_per_cell: int = skew.ROWS_PER_CELL) -> DataFrame:
     """Every row of ``df`` plus ``flag``: true when another row has the same key."""
-    keyed = df.where(F.col(key).isNotNull())
-    stats = (keyed.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_np"))
-             .withColumn("_nl", F.lit(0).cast("bigint")))
-    hot = skew.find_hot_keys(df.sparkSession, stats)
-    counts = stats.select(F.col("_key").alias(key), "_np")
-    if hot is None:
-        flagged = keyed.join(counts, key).select(*df.columns, (F.col("_np") > 1).alias(flag))
-    else:
-        h = hot.select(F.col("_key").alias(key), "_np")
-        hot_rows = keyed.join(h, key).select(*df.columns, (F.col("_np") > 1).alias(flag))
-        cold_rows = (keyed.join(h.select(key), key, "left_anti").join(counts, key)
-                     .select(*df.columns, (F.col("_np") > 1).alias(flag)))
-        flagged = hot_rows.unionByName(cold_rows)
-    nulls = df.where(F.col(key).isNull()).select(*df.columns, (skew.null_count(df, key) > 1).alias(flag))
-    return flagged.unionByName(nulls)
+    keyed = skew.with_key(df, key)
+    busy = skew.busy_keys(skew.key_counts(keyed), rows_per_cell)
+    return skew.spread(keyed, busy, "p").select(*quoted(df.columns), (F.col("_rows") > 1).alias(flag))

@@ -27,6 +27,7 @@ from feedmatch.functions.money import band_bucket, day_gap, round_cents
 
 A_KEYS = ("user_id_p", "currency_p", "amt_round")
 B_KEYS = ("user_id_l", "currency_l", "amt_round")
+TIME_KEYS = (*A_KEYS, "settled_at")
 
 
 def processor_leftovers(pass1: DataFrame, money: str = "double") -> DataFrame:
@@ -92,34 +93,43 @@ def candidates(a: DataFrame, b: DataFrame, window: int) -> DataFrame:
                     "b.posting_date", gap.cast("bigint").alias("gap_days")))
 
 
-def choose(a: DataFrame, b: DataFrame, windows: list[int]) -> DataFrame:
-    """For each eligible processor leftover, its chosen posting under each window.
+def best_postings(a: DataFrame, b: DataFrame, windows: list[int]) -> DataFrame:
+    """The posting to choose for each user, currency, amount and settlement time in ``a``.
 
-    Output: ``txn_id`` plus, for each window w, a struct ``_c{w}`` of
+    Output: those four columns plus, for each window w, a struct ``_c{w}`` of
     (external_id, posting_date, amount_l), null when no candidate exists.
-    ``user_id_l`` and ``currency_l`` of a choice equal the processor's, since
-    they are join keys compared as exact text.
     """
     widest = max(windows)
     b_times = (b.where(_complete(B_KEYS + ("posting_date",)))
                .groupBy(*B_KEYS, "posting_date")
                .agg(F.min(F.struct("external_id", "amount_l")).alias("_m"))
                .withColumn("_b", band_bucket(F.col("posting_date"), widest))).alias("b")
-    a_complete = a.where(_complete(A_KEYS + ("settled_at",)))
-    a_times = _probe(a_complete.select(*A_KEYS, "settled_at").distinct(), widest).alias("a")
+    a_times = _probe(a.where(_complete(TIME_KEYS)).select(*TIME_KEYS).distinct(), widest).alias("a")
     gap = day_gap(F.col("a.settled_at"), F.col("b.posting_date"))
     pairs = (a_times.join(b_times, _same_keys()).where(gap <= widest)
-             .select(*[F.col(f"a.{c}") for c in A_KEYS], F.col("a.settled_at"), gap.alias("_gap"),
+             .select(*[F.col(f"a.{c}") for c in TIME_KEYS], gap.alias("_gap"),
                      F.struct(F.col("b._m.external_id").alias("external_id"), F.col("b.posting_date"),
                               F.col("b._m.amount_l").alias("amount_l")).alias("_cand")))
-    best = pairs.groupBy(*A_KEYS, "settled_at").agg(
+    return pairs.groupBy(*TIME_KEYS).agg(
         *[F.min(F.when(F.col("_gap") <= w, F.col("_cand"))).alias(f"_c{w}") for w in windows])
-    return (a_complete.join(best, list(A_KEYS) + ["settled_at"])
-            .select("txn_id", "user_id_p", "currency_p", *[f"_c{w}" for w in windows]))
+
+
+def with_choices(left_only: DataFrame, b: DataFrame, windows: list[int], money: str = "double") -> DataFrame:
+    """Every processor-only row with its choice ``_c{w}`` under each window w.
+
+    Only rows that may take part are joined; null and repeated ids pass by.
+    """
+    free = F.col("txn_id").isNotNull() & ~F.coalesce(F.col("dup_flag_p"), F.lit(False))
+    a = left_only.where(free).withColumn("amt_round", round_cents(F.col("amount_p"), money))
+    given = a.join(best_postings(a, b, windows), list(TIME_KEYS), "left").drop("amt_round")
+    return given.unionByName(left_only.where(~free), allowMissingColumns=True)
 
 
 def choice_rows(chosen: DataFrame, window: int) -> DataFrame:
-    """One row per processor record with a choice: the posting fields it receives."""
+    """One row per processor record with a choice: the posting fields it receives.
+
+    The user and currency of a choice equal the processor's, as exact text.
+    """
     c = F.col(f"_c{window}")
     return (chosen.where(c.isNotNull())
             .select("txn_id", c["external_id"].alias("external_id"), F.col("user_id_p").alias("user_id_l"),

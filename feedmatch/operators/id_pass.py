@@ -5,15 +5,10 @@ Every processor row pairs with every ledger row whose ``external_id`` equals its
 either side appear once with the other side's columns null.  ``_merge`` records
 where a row came from: ``both``, ``left_only`` or ``right_only``.
 
-Plan shape.  Per-key counts of both feeds (partial aggregation, then a full
-outer join of two small count tables) are joined back to each side's rows on
-the key.  Rows whose key exists on the other side are inner-joined; the others
-are the left-only and right-only rows, with no outer join at all.  The count
-tables, the join-backs and the pairing join all share one hash partitioning on
-the id, so each feed is shuffled once.  The duplicate flags come from the same
-counts.  Null ids never join (unless ``null_safe``); their flags come from
-scalar null counts.  Keys hot enough to overload one task take the salted path
-described in ``feedmatch.operators.skew``.
+Plan shape.  The feeds' ids are counted once to find busy ones (see
+``feedmatch.operators.skew``).  Then each feed is read and shuffled once, on the
+id and its cell.  The duplicate flags and one full outer join both use that
+partitioning.  Null ids are keys of their own, which pair only if ``null_safe``.
 """
 
 from __future__ import annotations
@@ -24,111 +19,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.operators import skew
-from feedmatch.operators.columns import L_COLS, P_COLS, PASS1_COLS, null_columns, suffix_ledger, suffix_processor
+from feedmatch.operators.columns import PASS1_COLS, extra_names, quoted, suffix_ledger, suffix_processor
+from feedmatch.sources.workdir import stored
 
 
 class PassOne(NamedTuple):
-    """Pass-one rows by origin, each in the pass-one column order."""
+    """Pass-one rows by origin, and the names of undocumented ledger columns among theirs."""
 
     both: DataFrame
     left_only: DataFrame
     right_only: DataFrame
-
-    def rows(self) -> DataFrame:
-        return self.both.unionByName(self.left_only).unionByName(self.right_only)
+    ledger_extra: list[str]
 
 
 def key_stats(p: DataFrame, l: DataFrame) -> DataFrame:
-    """(_key, _np, _nl): rows per id in the processor (txn_id) and ledger (external_id)."""
-    pc = p.where(F.col("txn_id").isNotNull()).groupBy(F.col("txn_id").alias("_key")).agg(F.count(F.lit(1)).alias("_np"))
-    lc = (l.where(F.col("external_id").isNotNull()).groupBy(F.col("external_id").alias("_key"))
-          .agg(F.count(F.lit(1)).alias("_nl")))
-    return (pc.join(lc, "_key", "full_outer")
-            .select("_key", F.coalesce("_np", F.lit(0)).alias("_np"), F.coalesce("_nl", F.lit(0)).alias("_nl")))
-
-
-def _pair(pb: DataFrame, lb: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    a, b = pb.alias("pb"), lb.alias("lb")
-    cond = F.col("pb.txn_id") == F.col("lb.external_id")
-    for k in extra_keys:
-        cond = cond & (F.col(f"pb.{k}") == F.col(f"lb.{k}"))
-    return a.join(b, cond).select(*[F.col(f"pb.{c}") for c in P_COLS], *[F.col(f"lb.{c}") for c in L_COLS],
-                                  F.lit("both").alias("_merge"))
-
-
-def _keyed_parts(p: DataFrame, l: DataFrame, counts: DataFrame):
-    """(both, left-only processor rows, right-only ledger rows) for keys joined via ``counts``."""
-    pk = (p.join(counts.withColumnRenamed("_key", "txn_id"), "txn_id")
-          .withColumn("dup_flag_p", F.col("_np") > 1))
-    lk = (l.join(counts.withColumnRenamed("_key", "external_id"), "external_id")
-          .withColumn("dup_flag_l", F.col("_nl") > 1))
-    both = _pair(pk.where(F.col("_nl") > 0), lk.where(F.col("_np") > 0))
-    return both, pk.where(F.col("_nl") == 0).select(*P_COLS), lk.where(F.col("_np") == 0).select(*L_COLS)
-
-
-def _hot_parts(p: DataFrame, l: DataFrame, hot: DataFrame):
-    """Same as ``_keyed_parts`` for hot keys: counts from the broadcast list, pairs salted."""
-    pk = (p.join(hot.withColumnRenamed("_key", "txn_id"), "txn_id").withColumn("dup_flag_p", F.col("_np") > 1))
-    lk = (l.join(hot.withColumnRenamed("_key", "external_id"), "external_id")
-          .withColumn("dup_flag_l", F.col("_nl") > 1))
-    pb = skew.salt(pk.where(F.col("_nl") > 0), F.col("_rep_left"), F.col("_ns"))
-    lb = skew.salt(lk.where(F.col("_np") > 0), ~F.col("_rep_left"), F.col("_ns"))
-    both = _pair(pb, lb, ("_salt",))
-    return both, pk.where(F.col("_nl") == 0).select(*P_COLS), lk.where(F.col("_np") == 0).select(*L_COLS)
+    """(_key, _n_p, _n_l): rows per id in the processor (txn_id) and ledger (external_id)."""
+    counts = skew.key_counts(skew.with_key(p, "txn_id"), skew.with_key(l, "external_id"))
+    return counts.where("_kind = 0").drop("_kind")
 
 
-def id_pass(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False) -> DataFrame:
+def id_pass(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False,
+            rows_per_cell: int = skew.ROWS_PER_CELL) -> DataFrame:
     """Pass-one rows with duplicate flags and ``_merge``, in the reconciled column order."""
-    return id_pass_parts(p_typed, l_typed, null_safe).rows()
+    p_extra, l_extra = extra_names(p_typed, l_typed)
+    p = skew.with_key(suffix_processor(p_typed, p_extra), "txn_id", 1)
+    l = skew.with_key(suffix_ledger(l_typed, l_extra), "external_id", 1 if null_safe else 2)
+    busy = skew.busy_keys(skew.key_counts(p, l), rows_per_cell)
+    left = skew.spread(p, busy, "p").withColumn("dup_flag_p", F.col("_rows") > 1).withColumnRenamed("_paired", "_paired_p")
+    right = skew.spread(l, busy, "l").withColumn("dup_flag_l", F.col("_rows") > 1).withColumnRenamed("_paired", "_paired_l")
+    no_left, no_right = F.col("dup_flag_p").isNull(), F.col("dup_flag_l").isNull()
+    merge = F.when(no_left, "right_only").when(no_right, "left_only").otherwise("both")
+    # A row of a busy key may lie in a cell that the other side left empty; its pairs are in other cells.
+    astray = (no_right & F.col("_paired_p")) | (no_left & F.col("_paired_l"))
+    return (left.drop("_rows").join(right.drop("_rows"), skew.CELL, "full_outer").where(~astray)
+            .withColumn("_merge", merge).select(*PASS1_COLS, *quoted([*p_extra.values(), *l_extra.values()])))
 
 
 def id_pass_parts(p_typed: DataFrame, l_typed: DataFrame, null_safe: bool = False) -> PassOne:
-    """Pass one split by origin, so later steps can touch only the unpaired rows."""
-    p = suffix_processor(p_typed)
-    l = suffix_ledger(l_typed)
-    stats = key_stats(p, l)
-    hot = skew.find_hot_keys(p.sparkSession, stats)
-
-    p_keyed = p.where(F.col("txn_id").isNotNull())
-    l_keyed = l.where(F.col("external_id").isNotNull())
-    if hot is None:
-        both, left_only, right_only = _keyed_parts(p_keyed, l_keyed, stats)
-    else:
-        hk = hot.select("_key")
-        cold = _keyed_parts(p_keyed.join(hk.withColumnRenamed("_key", "txn_id"), "txn_id", "left_anti"),
-                            l_keyed.join(hk.withColumnRenamed("_key", "external_id"), "external_id", "left_anti"),
-                            stats)
-        warm = _hot_parts(p_keyed, l_keyed, hot)
-        both, left_only, right_only = (c.unionByName(w) for c, w in zip(cold, warm))
-
-    p_null_n = skew.null_count(p, "txn_id")
-    l_null_n = skew.null_count(l, "external_id")
-    p_null = p.where(F.col("txn_id").isNull()).withColumn("dup_flag_p", p_null_n > 1)
-    l_null = l.where(F.col("external_id").isNull()).withColumn("dup_flag_l", l_null_n > 1)
-    if null_safe:
-        both = both.unionByName(_null_pairs(p_null, l_null, p_null_n, l_null_n))
-        left_only = left_only.unionByName(p_null.where(l_null_n == 0).select(*P_COLS))
-        right_only = right_only.unionByName(l_null.where(p_null_n == 0).select(*L_COLS))
-    else:
-        left_only = left_only.unionByName(p_null.select(*P_COLS))
-        right_only = right_only.unionByName(l_null.select(*L_COLS))
-
-    left_rows = left_only.select(*P_COLS, *null_columns(l_null, L_COLS), F.lit("left_only").alias("_merge"))
-    right_rows = right_only.select(*null_columns(p_null, P_COLS), *L_COLS, F.lit("right_only").alias("_merge"))
-    return PassOne(both.select(*PASS1_COLS), left_rows.select(*PASS1_COLS), right_rows.select(*PASS1_COLS))
-
-
-def _null_pairs(p_null: DataFrame, l_null: DataFrame, p_n, l_n) -> DataFrame:
-    """Every null-txn_id row with every null-external_id row, spread over salts.
-
-    The larger side is split by a random salt and the smaller side replicated
-    once per salt, so the n x k pairs are produced by many tasks.
-    """
-    big = F.greatest(p_n, l_n)
-    ns = F.least(F.lit(skew.MAX_SALTS), F.greatest(F.lit(1), F.ceil(big / F.lit(skew.ROWS_PER_SALT)))).cast("int")
-    rep_left = p_n < l_n
-    a = skew.salt(p_null, rep_left, ns).alias("a")
-    b = skew.salt(l_null, ~rep_left, ns).alias("b")
-    return (a.join(b, F.col("a._salt") == F.col("b._salt"))
-            .select(*[F.col(f"a.{c}") for c in P_COLS], *[F.col(f"b.{c}") for c in L_COLS],
-                    F.lit("both").alias("_merge")))
+    """Pass one stored by origin, so later steps read only the rows and columns they need."""
+    rows = stored(id_pass(p_typed, l_typed, null_safe), "id-pass", "_merge")
+    origin = F.col("_merge")
+    return PassOne(rows.where(origin == "both"), rows.where(origin == "left_only"), rows.where(origin == "right_only"),
+                   list(extra_names(p_typed, l_typed)[1].values()))

@@ -1,75 +1,64 @@
-"""Hot-key handling for joins on feed ids.
-
-Any key may hold a large share of a feed (placeholder ids, resent batches).  A
-plain shuffle on the key would send all of its rows to one task, and pairing
-n x k rows of one key would run in that task too.
-
-``find_hot_keys`` looks at the per-key counts once, before the main plan is
-built, and returns at most ``MAX_HOT_KEYS`` keys whose count on either side
-exceeds ``HOT_KEY_ROWS`` (the largest first).  That list has a proven size, so
-it is broadcast.  Rows of hot keys then take a salted path:
-
-- the larger side's rows get a salt drawn uniformly in [0, n_salts);
-- the smaller side's rows are replicated once per salt;
-
-so the pairs of one hot key are produced by n_salts tasks.  Keys beyond the cap
-are not dropped: they take the ordinary hash-partitioned path.  When no key is
-hot (the usual case) the plan has no salting at all.
+"""Spreading the rows of busy keys over many tasks.
+
+Any key may hold a large share of a feed (placeholder ids, resent batches), and
+a plain shuffle would send all of its rows to one task.  So the rows of a key
+are laid out on a grid with one line of cells for every ``rows_per_cell`` rows
+of either side.  A row draws its place along its own side and is repeated along
+the other, so each pair of rows meets in exactly one cell.  Nearly all keys have
+a grid of one cell, where none of this costs anything.
+
+Keys with larger grids are counted first and kept as a table.  There is at most
+one for every ``rows_per_cell`` rows of the feeds; Spark broadcasts the table
+while it is small and joins it by a shuffle beyond that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 250_000
-MAX_SALTS = 4096
-SALT_SEED = 7
+from feedmatch.sources.workdir import stored
 
-HOT_SCHEMA = T.StructType([
-    T.StructField("_key", T.StringType()), T.StructField("_np", T.LongType()),
-    T.StructField("_nl", T.LongType()), T.StructField("_ns", T.IntegerType()),
-    T.StructField("_rep_left", T.BooleanType()),
-])
+ROWS_PER_CELL = 250_000
+SEED = 7
+SIDES = ("p", "l")
+CELL = ["_key", "_kind", "_cell_p", "_cell_l"]
 
 
-def salts_for(big: int) -> int:
-    return int(min(MAX_SALTS, max(2, -(-big // ROWS_PER_SALT))))
+def with_key(rows: DataFrame, name: str, null_kind: int = 1) -> DataFrame:
+    """Add ``_key`` and ``_kind``, never null, which tell ids apart; null ids are one key per ``null_kind``."""
+    missing = F.col(name).isNull()
+    return rows.withColumns({"_key": F.coalesce(F.col(name), F.lit("")), "_kind": F.when(missing, null_kind).otherwise(0)})
 
 
-def find_hot_keys(spark: SparkSession, stats: DataFrame, left_n: str = "_np", right_n: str = "_nl",
-                  hot_rows: int | None = None, max_keys: int | None = None) -> DataFrame | None:
-    """Broadcastable frame of hot keys with their salt counts, or None when there are none.
-
-    Runs one small job over the per-key counts; the result is bounded by
-    ``max_keys`` rows.
-    """
-    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    big = F.greatest(F.col(left_n), F.col(right_n))
-    rows = (stats.where(big > hot_rows).orderBy(big.desc(), F.col("_key")).limit(max_keys)
-            .select("_key", F.col(left_n).alias("_np"), F.col(right_n).alias("_nl")).collect())
-    if not rows:
-        return None
-    data = [(r["_key"], int(r["_np"]), int(r["_nl"]), salts_for(max(r["_np"], r["_nl"])),
-             bool(r["_np"] < r["_nl"])) for r in rows]
-    return F.broadcast(spark.createDataFrame(data, HOT_SCHEMA))
+def key_counts(p: DataFrame, l: DataFrame | None = None) -> DataFrame:
+    """(_key, _kind, _n_p, _n_l): rows per key on each side."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = p.select("_key", "_kind", one.alias("_n_p"), none.alias("_n_l"))
+    if l is not None:
+        rows = rows.unionByName(l.select("_key", "_kind", none.alias("_n_p"), one.alias("_n_l")))
+    return rows.groupBy("_key", "_kind").agg(F.sum("_n_p").alias("_n_p"), F.sum("_n_l").alias("_n_l"))
 
 
-def salt(rows: DataFrame, replicate: Column, n_salts: Column) -> DataFrame:
-    """Add ``_salt``: replicated rows get every salt, others one drawn uniformly.
+def busy_keys(counts: DataFrame, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """Keys that need more than one cell, with their counts and cells on each side."""
+    busy = counts.where(F.greatest("_n_p", "_n_l") > rows_per_cell)
+    cells = {f"_cells_{s}": F.greatest(F.lit(1), F.ceil(F.col(f"_n_{s}") / rows_per_cell)).cast("int") for s in SIDES}
+    return stored(busy.withColumns(cells), "busy-keys")
 
-    The draw is seeded, so a recomputed task over the same input split draws
-    the same salts.
-    """
-    drawn = F.floor(F.rand(SALT_SEED) * n_salts).cast("int")
-    salts = F.when(replicate, F.sequence(F.lit(0), n_salts - 1)).otherwise(F.array(drawn))
-    return rows.withColumn("_salt", F.explode(salts))
 
+def spread(rows: DataFrame, busy: DataFrame, side: str) -> DataFrame:
+    """Place rows of one side ("p" or "l") in cells.
 
-def null_count(df: DataFrame, key: str) -> Column:
-    """Scalar subquery: rows of ``df`` whose ``key`` is null."""
-    return df.where(F.col(key).isNull()).select(F.count(F.lit(1))).scalar()
+    Adds the columns of CELL, ``_rows`` (rows of the key on this side) and
+    ``_paired`` (true if the key is busy and the other side has it too).
+    """
+    other = SIDES[side == "p"]
+    drawn = rows.withColumn("_draw", F.rand(SEED)).join(busy, ["_key", "_kind"], "left")
+    placed = drawn.withColumns({
+        f"_cell_{side}": F.floor(F.col("_draw") * F.coalesce(f"_cells_{side}", F.lit(1))).cast("int"),
+        f"_cell_{other}": F.explode(F.sequence(F.lit(0), F.coalesce(f"_cells_{other}", F.lit(1)) - 1)),
+        "_paired": F.coalesce(F.col(f"_n_{other}") > 0, F.lit(False)),
+    })
+    in_cell = F.expr(f"count(*) over (partition by {', '.join(CELL)})")
+    return placed.withColumn("_rows", F.coalesce(f"_n_{side}", in_cell)).select(*CELL, "_rows", "_paired", *[F.col(f"`{c}`") for c in rows.columns if c not in CELL])

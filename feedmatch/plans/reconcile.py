@@ -2,8 +2,9 @@
 
 ``reconcile(p, l, rules)`` returns the reconciled table: one row per
 processor/ledger pair from the id pass or per unpaired row, with the heuristic
-pass's fills and a never-null ``match_flag``.  It is one lazy plan; callers that
-read it several times should persist or checkpoint it (see ``sources.sinks``).
+pass's fills and a never-null ``match_flag``.  Pass one is stored under the
+checkpoint folder; the rest is a lazy plan over it, which callers that read it
+several times should store too (see ``sources.sinks``).
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from feedmatch.functions.money import rate_pct
 from feedmatch.operators import heuristic
-from feedmatch.operators.columns import FILLED_COLS, L_COLS, PASS1_COLS, RECONCILED_COLS
+from feedmatch.operators.columns import L_COLS, RECONCILED_COLS, quoted
 from feedmatch.operators.id_pass import PassOne, id_pass_parts
 from feedmatch.operators.verdict import match_flag
 from feedmatch.rules import DEFAULT, Rules
+from feedmatch.sources.workdir import stored
 
 SUMMARY_COLS = ("total_processor_rows", "total_ledger_rows", "matched_rows", "match_rate_pct", "exceptions_rows")
 
@@ -31,16 +33,33 @@ def heuristic_inputs(parts: PassOne, rules: Rules) -> tuple[DataFrame, DataFrame
 
 def heuristic_choice(parts: PassOne, rules: Rules) -> DataFrame:
     """One row per eligible processor leftover with a candidate: the posting it takes."""
-    a, b = heuristic_inputs(parts, rules)
-    return heuristic.choice_rows(heuristic.choose(a, b, [rules.date_window]), rules.date_window)
-
-
-def _fill(open_rows: DataFrame, given: DataFrame, columns) -> DataFrame:
-    """Copy ``columns`` of ``given`` (keyed by txn_id) into the matching open rows."""
-    g = given.select("txn_id", *[F.col(n).alias(f"_f_{n}") for n in columns])
-    return (open_rows.join(g, "txn_id", "left")
-            .select(*[F.coalesce(F.col(n), F.col(f"_f_{n}")).alias(n) if n in columns else F.col(n)
-                      for n in PASS1_COLS]))
+    _, b = heuristic_inputs(parts, rules)
+    chosen = heuristic.with_choices(parts.left_only, b, [rules.date_window], rules.money)
+    return heuristic.choice_rows(chosen, rules.date_window)
+
+
+def _shared(parts: PassOne, rules: Rules) -> DataFrame:
+    """Processor-only rows, each with the five matching fields of the posting it chose."""
+    _, b = heuristic_inputs(parts, rules)
+    rows = heuristic.with_choices(parts.left_only, b, [rules.date_window], rules.money)
+    c = F.col(f"_c{rules.date_window}")
+    return rows.withColumns({
+        "external_id": c["external_id"], "amount_l": c["amount_l"], "posting_date": c["posting_date"],
+        "user_id_l": F.when(c.isNotNull(), F.col("user_id_p")),
+        "currency_l": F.when(c.isNotNull(), F.col("currency_p"))}).drop(c)
+
+
+def _one_to_one(parts: PassOne, rules: Rules) -> DataFrame:
+    """Unpaired rows of both sides after each chosen posting went to the least txn_id that chose it."""
+    winners = stored(heuristic_choice(parts, rules).groupBy("external_id").agg(F.min("txn_id").alias("_winner")), "winners")
+    once = F.col("external_id").isNotNull() & ~F.coalesce(F.col("dup_flag_l"), F.lit(False))
+    postings = parts.right_only.where(once)
+    ledger = [*L_COLS, *parts.ledger_extra]
+    given = postings.join(winners, "external_id").select("_winner", *quoted(ledger))
+    free = F.col("txn_id").isNotNull() & ~F.coalesce(F.col("dup_flag_p"), F.lit(False))
+    filled = parts.left_only.where(free).drop(*ledger).join(given, F.col("txn_id") == F.col("_winner"), "left").drop("_winner")
+    return (filled.unionByName(parts.left_only.where(~free)).unionByName(parts.right_only.where(~once))
+            .unionByName(postings.join(winners, "external_id", "left_anti")))
 
 
 def fill_pass_two(parts: PassOne, rules: Rules) -> DataFrame:
@@ -51,22 +70,19 @@ def fill_pass_two(parts: PassOne, rules: Rules) -> DataFrame:
     to the least txn_id that chose it, with all ledger columns, and its own
     ledger-only row is removed.
     """
-    chosen = heuristic_choice(parts, rules)
-    if not rules.one_to_one:
-        return parts.both.unionByName(_fill(parts.left_only, chosen, FILLED_COLS)).unionByName(parts.right_only)
-    winners = chosen.groupBy("external_id").agg(F.min("txn_id").alias("txn_id"))
-    postings = heuristic.eligible_ledger(parts.right_only, rules.money, unique_only=True)
-    given = winners.join(postings.select(*L_COLS), "external_id")
-    filled = _fill(parts.left_only, given, L_COLS)
-    ledger_only = parts.right_only.join(winners.select("external_id"), "external_id", "left_anti")
-    return parts.both.unionByName(filled).unionByName(ledger_only.select(*PASS1_COLS))
+    if rules.one_to_one:
+        return parts.both.unionByName(_one_to_one(parts, rules))
+    return parts.both.unionByName(_shared(parts, rules)).unionByName(parts.right_only)
 
 
 def reconcile(p: DataFrame, l: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
-    """Reconciled rows of typed feeds ``p`` and ``l`` under ``rules``."""
+    """Reconciled rows of typed feeds ``p`` and ``l`` under ``rules``.
+
+    Undocumented columns of either feed follow the documented ones.
+    """
     parts = id_pass_parts(p, l, null_safe=rules.null_safe_keys)
-    rows = fill_pass_two(parts, rules)
-    return rows.withColumn("match_flag", match_flag(rules)).select(*RECONCILED_COLS)
+    extra = [c for c in parts.both.columns if c not in RECONCILED_COLS]
+    return fill_pass_two(parts, rules).withColumn("match_flag", match_flag(rules)).select(*RECONCILED_COLS, *quoted(extra))
 
 
 def summary_columns(matched: Column, processor_rows: Column, ledger_rows: Column, rows: Column) -> list[Column]:

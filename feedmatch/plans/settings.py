@@ -3,13 +3,15 @@
 Pass one does not depend on the settings, so it runs once.  Pass two depends
 only on the window: one candidate join at the widest window records each pair's
 gap, and one aggregation picks, for every window, the least candidate within it.
-The verdicts of every (tolerance, window) setting are then counted in a single
-aggregation over the reconciled rows.  A sweep over 36 settings therefore costs
-about one reconciliation, not 36.
+The amounts' difference is computed once per window, and the matches of every
+(tolerance, window) setting are counted in a single aggregation of comparisons.
+A sweep over 36 settings therefore costs about one reconciliation, not 36.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,28 @@ from feedmatch.operators.id_pass import id_pass_parts
 from feedmatch.operators.verdict import match_flag
 from feedmatch.plans.reconcile import SUMMARY_COLS, heuristic_inputs
 from feedmatch.rules import DEFAULT, Rules
+from feedmatch.sources.workdir import stored
+
+TOGETHER = 200  # settings counted in one aggregation
 
-MAX_SETTINGS = 1000
 
+def _differences(p: DataFrame, l: DataFrame, windows: list[int]) -> DataFrame:
+    """Reconciled rows under every window at once.
 
-def _wide_rows(p: DataFrame, l: DataFrame, windows: list[int], money: str = "double") -> DataFrame:
-    """Reconciled rows with one pass-two choice column ``_c{w}`` per window."""
+    Columns: txn_id and, for each window w, ``_id{w}`` (the external_id after
+    pass two) and ``_d{w}``: the amounts' difference where a row passes all other
+    checks of a match, else null.
+    """
     parts = id_pass_parts(p, l)
-    a, b = heuristic_inputs(parts, DEFAULT.with_(money=money))
-    chosen = heuristic.choose(a, b, windows).select("txn_id", *[f"_c{w}" for w in windows])
-    left = parts.left_only.join(chosen, "txn_id", "left")
-    nulls = [F.lit(None).cast(chosen.schema[f"_c{w}"].dataType).alias(f"_c{w}") for w in windows]
-    return (parts.both.select("*", *nulls).unionByName(left)
-            .unionByName(parts.right_only.select("*", *nulls)))
+    _, b = heuristic_inputs(parts, DEFAULT)
+    rows = (heuristic.with_choices(parts.left_only, b, windows)
+            .unionByName(parts.both, allowMissingColumns=True).unionByName(parts.right_only, allowMissingColumns=True))
+    out = []
+    for w in windows:
+        f = _filled(w)
+        ok = match_flag(Rules(float("inf"), w), **f)
+        out += [f["external_id"].alias(f"_id{w}"), F.when(ok, F.abs(F.col("amount_p") - f["amount_l"])).alias(f"_d{w}")]
+    return rows.select("txn_id", *out)
 
 
 def _filled(w: int) -> dict[str, Column]:
@@ -42,15 +53,12 @@ def _filled(w: int) -> dict[str, Column]:
                 posting_date=F.coalesce(F.col("posting_date"), c["posting_date"]))
 
 
-def _match(rules: Rules) -> Column:
-    return match_flag(rules, **_filled(rules.date_window))
+def _matches(r: Rules) -> Column:
+    return F.count_if(F.col(f"_d{r.date_window}") <= F.lit(float(r.amount_tolerance)))
 
 
 def settings_list(settings) -> list[Rules]:
-    out = [s if isinstance(s, Rules) else Rules(float(s[0]), int(s[1])) for s in settings]
-    if not out or len(out) > MAX_SETTINGS:
-        raise ValueError(f"between 1 and {MAX_SETTINGS} settings are supported, got {len(out)}")
-    return out
+    return [s if isinstance(s, Rules) else Rules(float(s[0]), int(s[1])) for s in settings]
 
 
 def summaries(p: DataFrame, l: DataFrame, settings, labels: list[str] | None = None) -> DataFrame:
@@ -59,12 +67,18 @@ def summaries(p: DataFrame, l: DataFrame, settings, labels: list[str] | None = N
     With ``labels`` each row also carries its setting's label in ``label``.
     """
     rules = settings_list(settings)
-    windows = sorted({r.date_window for r in rules})
-    rows = _wide_rows(p, l, windows)
+    rows = _differences(p, l, sorted({r.date_window for r in rules}))
+    if len(rules) > TOGETHER:
+        rows = stored(rows, "differences")
+    groups = [_summaries(rows, rules[at : at + TOGETHER], labels and labels[at : at + TOGETHER])
+              for at in range(0, len(rules), TOGETHER)]
+    return reduce(DataFrame.unionByName, groups)
+
+
+def _summaries(rows: DataFrame, rules: list[Rules], labels: list[str] | None) -> DataFrame:
     aggs = [F.count("txn_id").alias("_tp"), F.count(F.lit(1)).alias("_n")]
-    aggs += [F.count(_filled(w)["external_id"]).alias(f"_tl{w}") for w in windows]
-    aggs += [F.count_if(_match(r)).alias(f"_m{i}") for i, r in enumerate(rules)]
-    agg = rows.agg(*aggs)
+    aggs += [F.count(f"_id{w}").alias(f"_tl{w}") for w in sorted({r.date_window for r in rules})]
+    agg = rows.agg(*aggs, *[_matches(r).alias(f"_m{i}") for i, r in enumerate(rules)])
     structs = []
     for i, r in enumerate(rules):
         m, tp, tl = F.col(f"_m{i}"), F.col("_tp"), F.col(f"_tl{r.date_window}")
@@ -79,16 +93,14 @@ def summaries(p: DataFrame, l: DataFrame, settings, labels: list[str] | None = N
 def matches_per_txn(p: DataFrame, l: DataFrame, settings) -> DataFrame:
     """Per non-null txn_id, the number of matched rows under each setting (``_m{i}``)."""
     rules = settings_list(settings)
-    rows = _wide_rows(p, l, sorted({r.date_window for r in rules}))
+    rows = _differences(p, l, sorted({r.date_window for r in rules}))
     return (rows.where(F.col("txn_id").isNotNull()).groupBy("txn_id")
-            .agg(*[F.count_if(_match(r)).alias(f"_m{i}") for i, r in enumerate(rules)]))
+            .agg(*[_matches(r).alias(f"_m{i}") for i, r in enumerate(rules)]))
 
 
 def presets_from_table(presets: DataFrame) -> list[tuple[str, Rules]]:
-    """Named settings from a preset table; it is configuration, bounded by MAX_SETTINGS rows."""
-    rows = presets.select("preset", "amount_tolerance", "date_window").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} presets")
+    """Named settings from a preset table, which is configuration: a few rows that people wrote."""
+    rows = presets.select("preset", "amount_tolerance", "date_window").collect()
     return [(r["preset"], Rules(float(r["amount_tolerance"]), int(r["date_window"]))) for r in rows]
 
 

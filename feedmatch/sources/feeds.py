@@ -112,7 +112,7 @@ def _extra(df: DataFrame, known: tuple[str, ...]) -> list[Column]:
     for name in df.columns:
         if name in known:
             continue
-        raw = F.col(name).cast("string")
+        raw = F.col(f"`{name}`").cast("string")
         if any(h in name.lower() for h in DATE_NAME_HINTS):
             out.append(parsing.timestamp_ntz(raw).alias(name))
         else:
@@ -120,8 +120,8 @@ def _extra(df: DataFrame, known: tuple[str, ...]) -> list[Column]:
     return out
 
 
-def type_processor(raw: DataFrame, money: str = "double", keep_extra: bool = False) -> DataFrame:
-    """Typed processor feed: one row per received row, in the documented column order."""
+def type_processor(raw: DataFrame, money: str = "double", keep_extra: bool = True) -> DataFrame:
+    """Typed processor feed: one row per received row, documented columns first, then any others."""
     require_columns(raw, PROCESSOR_REQUIRED, PROCESSOR)
     cols = [_typed(raw, c, money) for c in PROCESSOR_COLUMNS]
     if keep_extra:
@@ -129,8 +129,8 @@ def type_processor(raw: DataFrame, money: str = "double", keep_extra: bool = Fal
     return raw.select(*cols)
 
 
-def type_ledger(raw: DataFrame, money: str = "double", keep_extra: bool = False) -> DataFrame:
-    """Typed ledger feed: one row per received row, in the documented column order."""
+def type_ledger(raw: DataFrame, money: str = "double", keep_extra: bool = True) -> DataFrame:
+    """Typed ledger feed: one row per received row, documented columns first, then any others."""
     require_columns(raw, LEDGER_REQUIRED, LEDGER)
     cols = [_typed(raw, c, money) for c in LEDGER_COLUMNS]
     if keep_extra:

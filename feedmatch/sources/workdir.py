@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,3 +44,13 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the checkpoint root and read them back.
+
+    This cuts the lineage, and lets several readers share the work.
+    """
+    path = job_dir(rows.sparkSession, name)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
