@@ -37,7 +37,7 @@ def signed_day_lag(start: Column, end: Column) -> Column:
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 for a timestamp without zone, in any session time zone."""
     since = ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    part = lambda name, micros: F.extract(F.lit(name), since) * F.lit(micros)
+    part = lambda name, micros: F.extract(F.lit(name), since) * F.lit(micros).cast("long")
     return (part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)).cast("bigint")
 
 

@@ -443,15 +443,8 @@ def transaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def max_pair_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Largest one-to-one pairing of pass-two candidates whose posting reference is unique."""
     from feedmatch.operators.assignment import max_pairing
-    from feedmatch.sources.shipping import ship_package
-    from feedmatch.sources.workdir import checkpoint_root
-    checkpoint_root(spark)
-    ship_package()
-    parts = _parts(spark, folder)
-    a, b = heuristic_inputs(parts, DEFAULT)
-    once = b.groupBy("external_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("external_id")
-    edges = heuristic.candidates(a, b, DEFAULT.date_window).join(once, "external_id", "left_semi")
-    return max_pairing(edges)
+    a, b = heuristic_inputs(_parts(spark, folder), DEFAULT.with_(one_to_one=True))
+    return max_pairing(a, b, DEFAULT.date_window)
 
 
 # Scores -------------------------------------------------------------------------

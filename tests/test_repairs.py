@@ -21,6 +21,11 @@ def test_day_gap_is_the_same_in_every_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_microseconds_late_in_an_hour(spark):
+    at = spark.sql("select timestamp_ntz'1970-01-02 23:59:59.000001' as at")
+    assert at.select(money.epoch_micros(F.col("at"))).first()[0] == 2 * 86_400_000_000 - 999_999
+
+
 def test_values_before_a_line_break_are_unreadable(spark):
     rows = spark.createDataFrame([("2025-05-01\n", "1e20")], "day string, amount string")
     day, amount = rows.select(parsing.timestamp_ntz(F.col("day")), parsing.amount_decimal(F.col("amount"))).first()
