@@ -27,6 +27,7 @@ from feedmatch.sources.workdir import job_dir
 
 TOLERANCE_GRID = (0.0, 0.01, 0.02, 0.05, 0.10, 0.25)
 WINDOW_GRID = (0, 1, 2, 3, 5, 7)
+TRAINING_RECORDS = 200_000  # processor records whose pairs the likelihood model learns from
 
 
 def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -458,19 +459,22 @@ def amount_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def match_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
     """Pass-two candidates ranked by a model of how likely a pair is the same payment.
 
-    The model is fitted on pairs the id pass decided: id-paired rows as positives,
-    and as negatives the pairs with equal user, currency and cent amount within
-    the window whose ids differ.  Columns: txn_id, external_id,
+    The model is fitted on pairs with equal user, currency and cent amount within
+    the window, as all candidates are: those with equal ids are positives, the
+    others negatives.  They belong to about TRAINING_RECORDS processor records,
+    drawn by a hash of txn_id.  Columns: txn_id, external_id,
     match_probability, rank among the record's candidates (1 = most likely),
     and held_out_auc of the model on a hashed fifth of the decided pairs.
     """
     from pyspark.sql import Window
 
-    from feedmatch.functions.money import round_cents
+    from feedmatch.functions.money import day_gap, round_cents
     from feedmatch.operators.scoring import match_likelihood
     p, l = load_feeds(spark, folder)
     parts = id_pass_parts(p, l)
-    ps = suffix_processor(p).withColumn("amt_round", round_cents(F.col("amount_p")))
+    share = TRAINING_RECORDS / max(TRAINING_RECORDS, p.count())
+    drawn = F.pmod(F.xxhash64("txn_id", F.lit("training")), F.lit(1_000_000)) < F.lit(share * 1_000_000)
+    ps = suffix_processor(p).where(drawn).withColumn("amt_round", round_cents(F.col("amount_p")))
     ls = suffix_ledger(l).withColumn("amt_round", round_cents(F.col("amount_l")))
     blocked = heuristic.candidates(ps, ls, DEFAULT.date_window).where(F.col("txn_id") != F.col("external_id"))
     blocked = blocked.join(ps.select("txn_id", "amount_p", "settled_at", "user_id_p").dropDuplicates(["txn_id"]),
@@ -478,7 +482,10 @@ def match_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
     a, b = heuristic_inputs(parts, DEFAULT)
     cands = heuristic.candidates(a, b, DEFAULT.date_window).join(
         a.select("txn_id", "amount_p", "settled_at", "user_id_p"), "txn_id")
-    scored, auc = match_likelihood(parts.both, blocked, cands)
+    alike = ((F.col("user_id_p") == F.col("user_id_l")) & (F.col("currency_p") == F.col("currency_l"))
+             & (round_cents(F.col("amount_p")) == round_cents(F.col("amount_l")))
+             & (day_gap(F.col("settled_at"), F.col("posting_date")) <= DEFAULT.date_window))
+    scored, auc = match_likelihood(parts.both.where(drawn & alike), blocked, cands)
     rank = F.row_number().over(Window.partitionBy("txn_id").orderBy(F.col("match_probability").desc(), "external_id"))
     return scored.select("*", rank.alias("rank"), F.lit(float(auc)).alias("held_out_auc"))
 
