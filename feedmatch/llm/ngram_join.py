@@ -12,7 +12,9 @@ many as such sets can differ by, which is exact.
 Only sets that share a signature are compared, on all their shingles.  They are
 first compared with the least set of their signature's group; what these links
 join needs no further comparison, so large groups of copies cost one comparison
-a member.  Then every remaining pair across the joined groups is compared.
+a member.  Then the remaining pairs across the joined groups are compared.  Of
+these, a pair's parity bits first tell how many shingles it differs by at least;
+pairs that differ by too many are left out before any row is made of them.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ PARTS = 16  # parts that give signatures; two sets at the very threshold share n
 LEAST = 4  # signatures of fewer shingles say too little and are left out
 SMALL = 11
 ENOUGH = 2  # open pairs a row at which all are compared at once
+PARITY_WORDS = 8  # 64-bit words of parity bits a set; they tell sets of up to about 800 shingles apart
 
 _CHOICES = np.array([[k in c for k in range(SUBPARTS)] for c in combinations(range(SUBPARTS), CHOSEN)], np.uint64)
 
@@ -110,8 +113,18 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, set_key long")
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the shingles falls on each of their places.
+
+    Every shingle that only one of two sets has turns one bit, so the sets differ by
+    at least as many shingles as their bits differ by.
+    """
+    odd = np.bincount(mix(found.astype(np.uint64)) % np.uint64(64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(set_key, shingles): 32 bits of each shingle's hash."""
+    """(set_key, shingles, parity): 32 bits of each shingle's hash, and the parity bits of these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sets, size = [], [], 0
@@ -121,10 +134,13 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 size += len(found)
                 if size > 1_000_000 or k == batch.num_rows:
                     flat, ends = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))], ["set_key", "shingles"])
+                    bits = np.concatenate([parities(x.view(np.uint32)) for x in sets])
+                    places = np.arange(0, len(bits) + 1, PARITY_WORDS, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
+                                                      pa.ListArray.from_arrays(pa.array(places), pa.array(bits))], ["set_key", "shingles", "parity"])
                     keys, sets, size = [], [], 0
 
-    return docs.select("text").mapInArrow(run, "set_key long, shingles array<int>")
+    return docs.select("text").mapInArrow(run, "set_key long, shingles array<int>, parity array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,10 +176,18 @@ def _pairs_with_leaders(apart: DataFrame, turn: int) -> DataFrame:
     return led.groupBy(F.col("set_key").alias("src")).agg(F.min("leader")["set_key"].alias("dst"))
 
 
-def _every_pair(apart: DataFrame) -> DataFrame:
-    """All pairs of sets that share a signature but no group."""
-    return (apart.alias("x").join(apart.alias("y"), "signature").where(F.col("x.root") < F.col("y.root"))
-            .select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst")).distinct())
+def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a signature but no group, without those whose parity bits rule out a link.
+
+    A pair that shares several signatures is made at the least of them only.
+    """
+    own = apart.groupBy("set_key").agg(F.collect_list("signature").alias("signatures"))
+    told = apart.join(own.join(sets.select("set_key", "parity", F.size("shingles").alias("n")), "set_key"), "set_key")
+    differ = sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITY_WORDS))
+    near = (percent * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")) & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
+    least = F.array_min(F.array_intersect("x.signatures", "y.signatures")) == F.col("x.signature")
+    return (told.alias("x").join(told.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")) & near & least)
+            .select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -192,7 +216,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         apart = _across(apart, roots).checkpoint()
         rows, pairs = _open_pairs(apart)
         settled = pairs <= ENOUGH * rows or before is not None and 2 * pairs > before
-        tried = _every_pair(apart) if settled else _pairs_with_leaders(apart, turn)
+        tried = _close_pairs(apart, sets, percent) if settled else _pairs_with_leaders(apart, turn)
         found = _linked(tried, sets, percent)
         links = found if links is None else links.unionByName(found)
         roots = stars(links).checkpoint()

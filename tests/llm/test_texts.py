@@ -5,11 +5,12 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from feedmatch.llm.contamination import find_contamination
 from feedmatch.llm.lines import deduplicate_lines
-from feedmatch.llm.ngram_join import near_duplicates
+from feedmatch.llm.ngram_join import near_duplicates, parities
 from feedmatch.llm.packing import pack_documents
 
 DOCS = "doc_id long, text string, lang string, root string"
@@ -114,3 +115,27 @@ def test_empty_tables_give_empty_results(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for found in (near_duplicates(docs), find_contamination(docs, items), deduplicate_lines(docs), pack_documents(docs, file, 256)):
         assert found.count() == 0
+
+
+def test_parity_bits_never_tell_more_differences_than_there_are():
+    dice = np.random.default_rng(3)
+    for size, shared in ((1, 0), (5, 4), (80, 60), (80, 80), (3000, 2500)):
+        both = dice.choice(1 << 32, 2 * size - shared, replace=False).astype(np.uint32)
+        bits = [np.unpackbits(parities(x).view(np.uint8)) for x in (both[:size], both[size - shared :])]
+        assert (bits[0] != bits[1]).sum() <= 2 * (size - shared)
+
+
+def test_many_edits_of_one_text_keep_their_links(spark):
+    dice = random.Random(4)
+    base = prose(dice, 90)
+    variants = [edited(dice, base, 0.06) for _ in range(150)]
+    sets = [shingles(x) for x in variants]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((group[a], group[b]))
+                group = [low if x == high else x for x in group]
+    assert len(set(group)) > 20
+    assert {x.doc_id: x.component_id for x in near_duplicates(frame(spark, variants)).collect()} == dict(enumerate(group))
