@@ -15,7 +15,7 @@ from feedmatch.operators import faults, heuristic, quality
 from feedmatch.operators.duplicates import flag_duplicates
 from feedmatch.operators.id_pass import id_pass, id_pass_parts, key_stats
 from feedmatch.operators.columns import suffix_ledger, suffix_processor
-from feedmatch.plans import analysis, settings
+from feedmatch.plans import analysis, controls, settings
 from feedmatch.plans.reconcile import heuristic_choice as choose_postings
 from feedmatch.plans.reconcile import heuristic_inputs, reconcile, summarize
 from feedmatch.rules import DEFAULT, LOOSE, STRICT, Rules
@@ -313,6 +313,24 @@ def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.audit_sample(reconciled(spark, folder))
 
 
+# Controls around the reconciliation ------------------------------------------------
+
+def missing_transaction_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.missing_transaction_numbers(*load_feeds(spark, folder))
+
+
+def possible_double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.possible_double_charges(ingest_processor_feed(spark, folder))
+
+
+def refunds_still_booked(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.refunds_still_booked(*load_feeds(spark, folder))
+
+
+def reference_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return controls.reference_repairs(*load_feeds(spark, folder))
+
+
 # Outputs --------------------------------------------------------------------------
 
 def publish_result_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,6 +349,14 @@ def export_result_files(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_summary_json(spark, paths["summary"])
 
 
+def saved_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the run's summary with its exceptions by type, and return the saved figures."""
+    out = job_dir(spark, "summary")
+    rows = sinks.stage(reconciled(spark, folder), f"{out}/reconciled")
+    sinks.write_summary_json(sinks.with_exception_types(summarize(rows), rows), f"{out}/summary.json")
+    return sinks.read_summary_figures(spark, f"{out}/summary.json")
+
+
 REPORT_METRICS = (("Processor rows", "total_processor_rows"), ("Ledger rows", "total_ledger_rows"),
                   ("Matched rows", "matched_rows"), ("Match rate", "match_rate_pct"),
                   ("Exceptions", "exceptions_rows"))

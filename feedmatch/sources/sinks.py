@@ -59,7 +59,7 @@ def write_result_sets(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:
-    """The one-row summary as a JSON object with its five keys."""
+    """The one-row summary as a JSON object."""
     summary.coalesce(1).write.mode("overwrite").json(path)
 
 
@@ -68,6 +68,22 @@ def read_summary_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).option("multiLine", True).json(path)
 
 
+def with_exception_types(summary: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The summary and ``exceptions_by_type``, a map from reason code to rows (one entry per code)."""
+    counts = analysis.exceptions_by_type(reconciled).agg(F.map_from_entries(F.collect_list(F.struct("exception_type", "count"))))
+    return summary.withColumn("exceptions_by_type", counts.scalar())
+
+
+def read_summary_figures(spark: SparkSession, path: str) -> DataFrame:
+    """(metric, exception_type, value) of each number in a saved summary; one without exception types has none."""
+    saved = spark.read.schema(T.StructType([*SUMMARY_SCHEMA.fields, T.StructField("exceptions_by_type", T.MapType(T.StringType(), T.LongType()))])) \
+        .option("multiLine", True).json(path)
+    figure = lambda metric, code, value: F.struct(F.lit(metric).alias("metric"), code.cast("string").alias("exception_type"), value.cast("double").alias("value"))
+    totals = F.array(*[figure(f.name, F.lit(None), F.col(f.name)) for f in SUMMARY_SCHEMA.fields])
+    types = F.transform(F.map_entries("exceptions_by_type"), lambda e: figure("exceptions_by_type", e["key"], e["value"]))
+    return saved.select(F.inline(F.concat(totals, F.coalesce(types, F.slice(totals, 1, 0)))))
+
+
 def export_run(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
     """Stage the reconciled rows, write the four result sets and the summary.
 
@@ -76,7 +92,7 @@ def export_run(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
     staged = stage(reconciled, f"{out_dir}/_reconciled")
     paths = write_result_sets(staged, out_dir)
     paths["summary"] = f"{out_dir}/summary.json"
-    write_summary_json(summarize(staged), paths["summary"])
+    write_summary_json(with_exception_types(summarize(staged), staged), paths["summary"])
     return paths
 
 
