@@ -430,25 +430,12 @@ def fault_injected_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fault_detection_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per planted fault kind: plants, plants with an exception on their trail, and the rate."""
+    """Per planted fault kind: plants, plants that exceptions show for the right reason, and the rate."""
     out = job_dir(spark, "fault_detection")
     base = ingest_processor_feed(spark, folder)
     p = sinks.stage(faults.faulted_processor(base), f"{out}/{PROCESSOR}")
     l = sinks.stage(faults.faulted_ledger(p), f"{out}/{LEDGER}")
-    r = reconcile(p, l)
-    ex = analysis.exceptions(r)
-    by_txn = ex.where(F.col("txn_id").isNotNull()).select(F.col("txn_id").alias("_id")).distinct()
-    by_ref = ex.where(F.col("txn_id").isNull()).select(F.col("external_id").alias("_id")).distinct()
-    plants = faults.planted_faults(base)
-    flagged_txn = plants.join(by_txn.withColumnRenamed("_id", "txn_id").withColumn("_ft", F.lit(True)), "txn_id", "left")
-    flagged = flagged_txn.join(by_ref.withColumnRenamed("_id", "ext_id").withColumn("_fr", F.lit(True)), "ext_id", "left")
-    hit = F.coalesce(F.col("_ft"), F.lit(False)) | F.coalesce(F.col("_fr"), F.lit(False))
-    agg = flagged.agg(*[F.count_if(F.col(k)).alias(f"p_{k}") for k in faults.FAULT_KINDS],
-                      *[F.count_if(F.col(k) & hit).alias(f"f_{k}") for k in faults.FAULT_KINDS])
-    rows = [F.struct(F.lit(k).alias("fault_kind"), F.col(f"p_{k}").alias("planted"), F.col(f"f_{k}").alias("flagged"),
-                     F.round(F.lit(100.0) * F.col(f"f_{k}") / F.greatest(F.lit(1), F.col(f"p_{k}")), 2)
-                     .alias("flagged_pct")) for k in faults.FAULT_KINDS]
-    return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return faults.detected_faults(faults.planted_faults(base), analysis.exception_reasons(reconcile(p, l)))
 
 
 # Id graphs -----------------------------------------------------------------------

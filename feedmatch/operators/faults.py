@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmatch.functions.money import round_cents
+from feedmatch.functions.money import rate_pct, round_cents
 from feedmatch.functions.selectors import key_hash, key_mod, selected
 from feedmatch.sources.feeds import LEDGER_COLUMNS, PROCESSOR_COLUMNS
 
@@ -126,5 +126,28 @@ def planted_faults(p: DataFrame) -> DataFrame:
     )
 
 
-FAULT_KINDS = ("duplicate_processor", "withheld_payment", "changed_reference", "amount_drift", "delayed_posting",
-               "duplicate_ledger")
+#: The reason code by which an exception shows each kind of fault.
+FAULT_REASONS = {"duplicate_processor": "duplicate_processor", "withheld_payment": "missing_in_ledger",
+                 "changed_reference": "missing_in_ledger", "amount_drift": "amount_mismatch",
+                 "delayed_posting": "date_out_of_window", "duplicate_ledger": "duplicate_ledger"}
+
+
+def detected_faults(plants: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Per kind of fault: plants, those flagged for the reason that belongs to it, and the percentage.
+
+    ``exceptions`` has txn_id, external_id and exception_reasons.  A payment's own
+    rows count, and so do rows of its posting that found no payment.
+    """
+    codes = (exceptions.select(F.coalesce("txn_id", "external_id").alias("id"), F.col("txn_id").isNotNull().alias("paid"),
+                               F.explode(F.split("exception_reasons", ";")).alias("code"))
+             .groupBy("id", "paid").agg(F.collect_set("code").alias("codes")))
+    of_payment = codes.where("paid").select(F.col("id").alias("txn_id"), F.col("codes").alias("p_codes"))
+    of_posting = codes.where("not paid").select(F.col("id").alias("ext_id"), F.col("codes").alias("l_codes"))
+    trails = plants.join(of_payment, "txn_id", "left").join(of_posting, "ext_id", "left")
+    none = F.array().cast("array<string>")
+    found = F.concat(F.coalesce("p_codes", none), F.coalesce("l_codes", none))
+    counts = trails.agg(*[F.count_if(F.col(k)).alias(f"p_{k}") for k in FAULT_REASONS],
+                        *[F.count_if(F.col(k) & F.array_contains(found, code)).alias(f"f_{k}") for k, code in FAULT_REASONS.items()])
+    rows = [F.struct(F.lit(k).alias("fault_kind"), F.col(f"p_{k}").alias("planted"), F.col(f"f_{k}").alias("flagged"),
+                     rate_pct(F.col(f"f_{k}"), F.col(f"p_{k}")).alias("flagged_pct")) for k in FAULT_REASONS]
+    return counts.select(F.inline(F.array(*rows)))
