@@ -1,22 +1,22 @@
-"""Find toxic texts by how well their words compress after toxic and ordinary text.
-
-Two zstandard dictionaries are trained, one on what sets toxic texts apart, one on
-ordinary text.  A window is one word between two copies of a fixed carrier, which
-both dictionaries know: zstandard stores very short data unpacked and looks for no
-match in the last few bytes.
-A window speaks for toxicity when the toxic dictionary saves enough bytes over the
-ordinary one.  The size of the toxic dictionary, the bytes that are enough and the
-score for each number of such windows are calibrated on known texts that did not
-train the dictionaries.
+"""Find toxic texts by how well their passages compress after toxic and ordinary text.
+
+A text is cut into windows of running words, repeats kept, and each window is
+compressed with two zstandard dictionaries.  Both hold the same ordinary passages; the
+toxic one also holds the beginnings of words that set toxic texts apart.  Beginnings
+reach further than whole words where a language builds many words from one stem.  What
+both dictionaries know cancels out, so the bytes that the toxic one saves tell of toxic
+words alone.
+How much each number of saved bytes says, the size of the toxic dictionary and the
+score are calibrated on known texts that did not train the dictionaries.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,111 +27,178 @@ from pyspark.sql.types import StructType
 from feedmatch.llm.samples import distinct_sample
 from feedmatch.sources.shipping import ship_package
 
-LABELLED = 8_000  # labelled texts that the dictionaries and thresholds are learned from
-SIZES = (10, 25, 50, 100, 200)  # words in the toxic dictionary, to choose from
-SAVED = (2, 3, 4, 5)  # bytes saved that may be enough
-COUNTS = 4  # this many windows or more count alike
-CACHED = 600_000  # words whose savings a worker remembers
+LABELLED = 8_000  # labelled texts that the dictionaries and the score are learned from
+SIZES = (25, 50, 100)  # beginnings in the toxic dictionary, to choose from
+WINDOW = 16  # words
+BEGINNING = range(4, 10)  # characters of a beginning, the space before it included
+COMMON = 100_000  # bytes of ordinary passages in both dictionaries
+PASSAGES = 20  # windows that one text gives to them at most
+END = 24  # bytes of known text after each window
+MOST = 10.0  # evidence beyond this counts alike, so that no text full of copies bends the calibration
+SAVED = (-2, 6)  # saved bytes beyond these count alike
 
 _WORD = re.compile(r"\w+")
 
 
-def _encoder(words: list[str], carrier: bytes) -> zstandard.ZstdCompressor:
-    content = " {} ".format(" ".join(reversed(words))).encode() + carrier
+def _encoder(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=15, hash_log=13, chain_log=13, search_log=5, target_length=64, write_content_size=False, write_dict_id=False)
+        strategy=zstandard.STRATEGY_LAZY2, min_match=4, window_log=18, hash_log=17, chain_log=17, search_log=6, target_length=64, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     known.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
 
-class Savings:
-    """Bytes that the toxic dictionary saves over the ordinary one, by word."""
-
-    def __init__(self, toxic: list[str], ordinary: list[str], carrier: bytes):
-        self.toxic, self.ordinary, self.carrier, self.known = _encoder(toxic, carrier), _encoder(ordinary, carrier), carrier, {}
-
-    def __call__(self, word: str) -> int:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > CACHED:
-                self.known.clear()
-            window = self.carrier + f" {word} ".encode() + self.carrier
-            found = self.known[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
-        return found
+def windows(text: str | None) -> list[bytes]:
+    """The whole text's words in lower case, ``WINDOW`` at a time; one empty window if it has none."""
+    words = _WORD.findall(text.lower()) if text else []
+    return [f" {' '.join(words[k:k + WINDOW])} ".encode() for k in range(0, len(words) or 1, WINDOW)]
 
 
 @dataclass(frozen=True)
 class Toxicity:
-    """What the two dictionaries are made of, and the calibrated thresholds."""
-
-    toxic: list[str]
-    ordinary: list[str]
-    carrier: bytes
-    enough: int
-    scores: list[float]
-
-
-def words(text: str | None) -> list[str]:
-    return _WORD.findall(text.lower()) if text else []
-
-
-def _telling(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary: int) -> list[str]:
-    """Words by how much more often toxic texts have them, weighted by how many do."""
-    weight = {x: n * log((n + 0.5) / n_toxic * n_ordinary / (ordinary[x] + 0.5)) for x, n in toxic.items() if n > 1}
-    return sorted((x for x in weight if weight[x] > 0), key=lambda x: (-weight[x], x))
-
-
-def _scores(counts: np.ndarray, label: np.ndarray) -> list[float]:
-    """Share of toxic texts for each number of telling windows, never falling."""
-    shares = [(label[counts == k].sum() + 0.5) / ((counts == k).sum() + 1) if (counts == k).any() else 0.0 for k in range(COUNTS + 1)]
-    return np.maximum.accumulate(shares).tolist()
+    """What the two dictionaries are made of, and the calibration."""
+
+    toxic: bytes
+    common: bytes
+    says: np.ndarray  # for each number of saved bytes, how much it speaks for toxicity
+    slope: float
+    start: float
+
+
+def _encoders(common: bytes, toxic: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
+    """(ordinary, toxic); common passages are equally far from the window in both."""
+    return _encoder(common), _encoder(toxic + common)
+
+
+def _saved(encoders: tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor], found: list[bytes], end: bytes) -> np.ndarray:
+    """Bytes saved in each window; ``end`` is known text, as zstandard looks for no match in the last few bytes."""
+    ordinary, toxic = encoders
+    return np.array([len(ordinary.compress(x + end)) - len(toxic.compress(x + end)) for x in found])
+
+
+def _shares(saved: np.ndarray) -> np.ndarray:
+    """Share of a text's windows with each number of saved bytes."""
+    return np.bincount(np.clip(saved, *SAVED) - SAVED[0], minlength=SAVED[1] - SAVED[0] + 1) / len(saved)
+
+
+def _beginnings(text: str) -> set[str]:
+    found = set()
+    for word in set(_WORD.findall(text.lower())):
+        word = f" {word} "
+        found.update(word[:k] for k in BEGINNING if k < len(word))
+        found.add(word)
+    return found
+
+
+def _telling(texts: list[tuple[str, int]], most: int) -> list[str]:
+    """Beginnings by how much more often toxic texts have them, weighted by how many do; none begins another."""
+    counts, sizes = (Counter(), Counter()), Counter(label for _, label in texts)
+    for text, label in texts:
+        counts[label].update(_beginnings(text))
+    ordinary, weight = counts[0], {}
+    for x, n in counts[1].items():
+        ratio = (n + 0.5) / sizes[1] * sizes[0] / (ordinary[x] + 0.5)
+        if n > 2 and ratio > 2:
+            weight[x] = n * log(ratio)
+    telling: list[str] = []
+    for x in sorted(weight, key=lambda x: (-weight[x], -len(x), x)):
+        if len(telling) == most:
+            break
+        if not any(x.startswith(y) or y.startswith(x) for y in telling):
+            telling.append(x)
+    return telling
+
+
+def _common(texts: list[tuple[str, int]], telling: list[str]) -> bytes:
+    """Ordinary passages without a telling beginning."""
+    told, found, size = re.compile("|".join(map(re.escape, telling)) or r"(?!)"), [], 0
+    for text, label in texts:
+        if size >= COMMON:
+            break
+        if not label:
+            own = [x for x in windows(text)[:PASSAGES] if not told.search(x.decode())]
+            found += own
+            size += sum(map(len, own))
+    return b"".join(found)
+
+
+def _logistic(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
+    """(slope, start) of the chance that a text with evidence ``x`` is toxic."""
+    known, weights = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
+    sign = 2 * label - 1
+    loss = lambda w: np.logaddexp(0, -sign * (known @ w)).sum() + 0.005 * w @ w
+    for _ in range(30):
+        chance = _chance(known @ weights)
+        bend = (known * (chance * (1 - chance))[:, None]).T @ known + 0.01 * np.eye(2)
+        step = np.linalg.solve(bend, known.T @ (label - chance) - 0.01 * weights)
+        while loss(weights + step) > loss(weights) and abs(step).max() > 1e-6:
+            step /= 2
+        weights = weights + step
+    return float(weights[0]), float(weights[1])
+
+
+def _chance(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
 def fit_toxicity(labelled: DataFrame, most: int = LABELLED) -> Toxicity:
     """Learn from ``labelled`` (text, label: 1 toxic, 0 ordinary), about ``most`` of its texts.
 
-    Two thirds train the dictionaries and one third calibrates the thresholds.
+    Two thirds train the dictionaries and one third calibrates the score.
     Without texts of both labels every text scores 0.
     """
-    rows = [(set(words(x.text)), int(x.label)) for x in distinct_sample(labelled, most)]
+    rows = [(x.text, int(x.label)) for x in distinct_sample(labelled, most)]
     train, rest = [x for k, x in enumerate(rows) if k % 3], rows[::3]
-    toxic, ordinary = (Counter(w for found, label in train if label == kind for w in found) for kind in (1, 0))
-    sizes = [sum(label == kind for _, label in train) for kind in (1, 0)]
-    if not toxic or not ordinary:
-        return Toxicity([], [], b"", 1, [0.0] * (COUNTS + 1))
-    telling, common = _telling(toxic, ordinary, *sizes), [x for x, _ in sorted(ordinary.items(), key=lambda x: (-x[1], x[0]))]
-    carrier = " ".join(common[:6]).encode() + b"|"
-    label, best = np.array([x for _, x in rest]), None
+    label = np.array([x for _, x in rest], int)
+    if len({x for _, x in train}) < 2 or len(set(label)) < 2:
+        return Toxicity(b"", b"", np.zeros(SAVED[1] - SAVED[0] + 1), 0.0, -np.inf)
+    telling = _telling(train, max(SIZES))
+    common, found, best = _common(train, telling), [windows(x) for x, _ in rest], None
+    end = common[-END:]
     for size in SIZES:
-        saved = Savings(telling[:size], common[:size], carrier)
-        found = [[saved(w) for w in own] for own, _ in rest]
-        for enough in SAVED:
-            scores = _scores(counts := np.array([min(COUNTS, sum(n >= enough for n in own)) for own in found]), label)
-            chance = np.clip(np.array(scores)[counts], 1e-3, 1 - 1e-3)
-            loss = -np.log(np.where(label == 1, chance, 1 - chance)).mean()
-            if best is None or loss < best[0]:
-                best = loss, Toxicity(telling[:size], common[:size], carrier, enough, scores)
+        toxic = "".join(reversed(telling[:size])).encode()
+        encoders = _encoders(common, toxic)
+        shares = np.array([_shares(_saved(encoders, x, end)) for x in found])
+        usual = shares.mean(0) + 1e-6
+        ratio = [(shares[label == kind].sum(0) + usual) / ((label == kind).sum() + 1) for kind in (1, 0)]
+        says = np.log(ratio[0] / ratio[1])
+        evidence = np.clip(shares @ says * np.sqrt([len(x) for x in found]), -MOST, MOST)
+        slope, start = _logistic(evidence, label)
+        chance = np.clip(_chance(slope * evidence + start), 1e-3, 1 - 1e-3)
+        loss = -np.log(np.where(label == 1, chance, 1 - chance)).mean()
+        if best is None or loss < best[0]:
+            best = loss, Toxicity(toxic, common, says, slope, start)
     return best[1]
 
 
-def _score(found: Iterable[str], toxicity: Toxicity, saved: Savings) -> float:
-    return toxicity.scores[min(COUNTS, sum(saved(x) >= toxicity.enough for x in found))]
+class Scorer:
+    """Scores of single texts."""
+
+    def __init__(self, toxicity: Toxicity):
+        self.known, self.end = toxicity, toxicity.common[-END:]
+        self.encoders = _encoders(toxicity.common, toxicity.toxic) if toxicity.common else None
+
+    def __call__(self, text: str | None) -> float:
+        if self.encoders is None:
+            return 0.0
+        found = windows(text)
+        evidence = np.clip(_shares(_saved(self.encoders, found, self.end)) @ self.known.says * sqrt(len(found)), -MOST, MOST)
+        return float(_chance(self.known.slope * evidence + self.known.start))
 
 
 def score_toxicity(docs: DataFrame, toxicity: Toxicity) -> DataFrame:
     """``docs`` (text, others) with score, the chance from 0 to 1 that the text is toxic.
 
-    Every different word of the whole text is a window.  Null and empty texts score
-    as texts without a telling window.  A column named score is replaced.
+    All windows of the whole text count.  Null and empty texts score as one window
+    without a word.  A column named score is replaced.
     """
     ship_package()
     docs = docs.drop("score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        saved = Savings(toxicity.toxic, toxicity.ordinary, toxicity.carrier)
+        score = Scorer(toxicity)
         for batch in batches:
-            scores = [_score(set(words(x)), toxicity, saved) for x in batch.column("text").to_pylist()]
+            scores = [score(x) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(run, StructType([*docs.schema, *StructType().add("score", "double")]))
