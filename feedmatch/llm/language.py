@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,23 +42,23 @@ class Languages:
 
 
 def fit_languages(known: DataFrame, samples: int = SAMPLES) -> Languages:
-    """Learn from ``known`` (text, lang): ``samples`` texts of each language, the least by hash.
+    """Learn from ``known`` (text, lang): ``samples`` different texts of each language, the least by hash.
 
-    Rows without text or language teach nothing.
+    Copies of a text count once.  Rows without text or language teach nothing.
     """
     rows = known.where("text is not null and text != '' and lang is not null")
     # Two texts a slot on average, then the least of each language: no language is gathered whole.
-    counts = dict(rows.groupBy("lang").count().collect())
+    order = F.xxhash64("text")
+    counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct(order)).collect())
     if not counts:
         return Languages({})
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(1, n // (2 * samples)))])
-    order = F.xxhash64("text")
-    picked = rows.where(F.pmod(order, share[F.col("lang")]) == 0).select("lang", order.alias("order"), F.substring("text", 1, PIECE).alias("text"))
-    contents: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
-    for row in picked.orderBy("order", "text").limit(4 * samples * len(counts)).collect():
-        if len(contents[row.lang]) < samples:
-            contents[row.lang].append(row.text)
-    return Languages({lang: b"".join(map(plain, texts)) for lang, texts in contents.items() if texts})
+    picked = rows.where(F.pmod(order, share[F.col("lang")]) == 0).groupBy("lang", order.alias("order")).agg(F.substring(F.min("text"), 1, PIECE).alias("text"))
+    least = picked.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= samples)
+    texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
+    for row in sorted(least.select("lang", "order", "text").collect()):
+        texts[row.lang].append(row.text)
+    return Languages({lang: b"".join(map(plain, own)) for lang, own in texts.items() if own})
 
 
 class Recogniser:
