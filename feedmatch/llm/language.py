@@ -1,6 +1,6 @@
 """Tell a text's language by how well it compresses after text of each language.
 
-Every language has a raw-content zstandard dictionary, a stretch of known text.
+Every language has a raw-content zstandard dictionary, the words of known texts.
 A text is compressed once with each, every different word of it once and without
 case, digits and signs, which say nothing of a language.  The language whose
 dictionary gives the fewest bytes wins.  The margin to the second best, against the text's own size,
@@ -9,6 +9,7 @@ says how clear the answer is.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,6 @@ from pyspark.sql.types import StructType
 from feedmatch.sources.shipping import ship_package
 
 SAMPLES = 400  # texts of each language that make its dictionary
-PIECE = 400  # characters taken of each of them
 LEVEL = 9
 NARROW = 0.005  # bytes saved over the second best language, as a part of the text's, below which a text is rejected
 
@@ -34,6 +34,12 @@ def plain(text: str) -> bytes:
     return f" {' '.join(dict.fromkeys(_LETTERS.findall(text.lower())))} ".encode()
 
 
+def _vocabulary(texts: list[str]) -> bytes:
+    """Every different word of all the texts once, those that most texts share last: near matches are the shortest."""
+    holders = Counter(word for text in texts for word in plain(text).decode().split())
+    return f" {' '.join(sorted(holders, key=lambda x: (holders[x], x)))} ".encode()
+
+
 @dataclass(frozen=True)
 class Languages:
     """Known text of each language, by its name."""
@@ -44,7 +50,7 @@ class Languages:
 def fit_languages(known: DataFrame, samples: int = SAMPLES) -> Languages:
     """Learn from ``known`` (text, lang): ``samples`` different texts of each language, the least by hash.
 
-    Copies of a text count once.  Rows without text or language teach nothing.
+    Texts count whole, and copies of a text count once.  Rows without text or language teach nothing.
     """
     rows = known.where("text is not null and text != '' and lang is not null")
     # Two texts a slot on average, then the least of each language: no language is gathered whole.
@@ -53,12 +59,12 @@ def fit_languages(known: DataFrame, samples: int = SAMPLES) -> Languages:
     if not counts:
         return Languages({})
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(1, n // (2 * samples)))])
-    picked = rows.where(F.pmod(order, share[F.col("lang")]) == 0).groupBy("lang", order.alias("order")).agg(F.substring(F.min("text"), 1, PIECE).alias("text"))
+    picked = rows.where(F.pmod(order, share[F.col("lang")]) == 0).groupBy("lang", order.alias("order")).agg(F.min("text").alias("text"))
     least = picked.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("place") <= samples)
     texts: dict[str, list[str]] = {lang: [] for lang in sorted(counts)}
     for row in sorted(least.select("lang", "order", "text").collect()):
         texts[row.lang].append(row.text)
-    return Languages({lang: b"".join(map(plain, own)) for lang, own in texts.items() if own})
+    return Languages({lang: _vocabulary(own) for lang, own in texts.items() if own})
 
 
 class Recogniser:

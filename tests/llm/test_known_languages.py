@@ -17,3 +17,10 @@ def test_copies_of_a_text_take_one_place_and_no_other_languages(spark):
     alone, crowded = fit_languages(known, 20).contents, fit_languages(known.union(copies), 20).contents
     assert set(crowded) == {"aa", "bb"}
     assert crowded == alone
+
+
+def test_words_after_a_long_common_header_are_learned(spark):
+    header = "terms of use " * 100
+    known = spark.createDataFrame([(header + "zebra", "aa"), (header + "quagga", "bb")], "text string, lang string")
+    contents = fit_languages(known).contents
+    assert b" zebra " in contents["aa"] and b" quagga " in contents["bb"]
