@@ -7,15 +7,13 @@ the window, the one with the least external_id, then posting_date, then amount.
 Nothing is consumed: several records may take the same posting, and the posting
 keeps its own ledger-only row.
 
-Plan shape.  The gap condition becomes an equi-join key: timestamps are put in
-buckets of window+1 days and each processor timestamp probes its own and the two
-neighbouring buckets, so the join is a hash join on (user, currency, amount,
-bucket) followed by the exact gap filter, never a nested loop.  For the choice
-itself, postings are first reduced to their least (external_id, amount) per
-exact posting time, and processor records to their distinct settlement times,
-so a user with many equal payments yields at most one pairing per pair of
-distinct timestamps.  The least candidate is a ``min(struct)`` aggregate with
-map-side partial aggregation, not a window over all candidates.
+Plan shape.  To list all candidates, the gap condition becomes an equi-join key:
+timestamps are put in buckets of window+1 days and each processor timestamp probes
+its own and the two neighbouring buckets, followed by the exact gap filter.  The
+choice itself needs no list.  Postings are reduced to their least (external_id,
+amount) per exact posting time, and each distinct settlement time takes the least of
+those around it by running minimums (see ``feedmatch.operators.sliding``), so a user
+with many equal payments costs no more than as many users with one.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmatch.functions.money import band_bucket, day_gap, round_cents
+from feedmatch.operators.sliding import aggregate_nearby
 
 A_KEYS = ("user_id_p", "currency_p", "amt_round")
 B_KEYS = ("user_id_l", "currency_l", "amt_round")
@@ -99,19 +98,14 @@ def best_postings(a: DataFrame, b: DataFrame, windows: list[int]) -> DataFrame:
     Output: those four columns plus, for each window w, a struct ``_c{w}`` of
     (external_id, posting_date, amount_l), null when no candidate exists.
     """
-    widest = max(windows)
-    b_times = (b.where(_complete(B_KEYS + ("posting_date",)))
-               .groupBy(*B_KEYS, "posting_date")
-               .agg(F.min(F.struct("external_id", "amount_l")).alias("_m"))
-               .withColumn("_b", band_bucket(F.col("posting_date"), widest))).alias("b")
-    a_times = _probe(a.where(_complete(TIME_KEYS)).select(*TIME_KEYS).distinct(), widest).alias("a")
-    gap = day_gap(F.col("a.settled_at"), F.col("b.posting_date"))
-    pairs = (a_times.join(b_times, _same_keys()).where(gap <= widest)
-             .select(*[F.col(f"a.{c}") for c in TIME_KEYS], gap.alias("_gap"),
-                     F.struct(F.col("b._m.external_id").alias("external_id"), F.col("b.posting_date"),
-                              F.col("b._m.amount_l").alias("amount_l")).alias("_cand")))
-    return pairs.groupBy(*TIME_KEYS).agg(
-        *[F.min(F.when(F.col("_gap") <= w, F.col("_cand"))).alias(f"_c{w}") for w in windows])
+    times = (b.where(_complete(B_KEYS + ("posting_date",)))
+             .select(F.col("user_id_l").alias("user_id_p"), F.col("currency_l").alias("currency_p"), "amt_round", F.col("posting_date").alias("at"), "external_id", "amount_l")
+             .groupBy(*A_KEYS, "at").agg(F.min(F.struct("external_id", "amount_l")).alias("_m"))
+             .select(*A_KEYS, "at", F.struct("_m.external_id", F.col("at").alias("posting_date"), "_m.amount_l").alias("_least")))
+    asked = a.where(_complete(TIME_KEYS)).select(*A_KEYS, F.col("settled_at").alias("at")).distinct()
+    near = aggregate_nearby(asked, times, list(A_KEYS), windows, {"_least": F.min})
+    return near.groupBy(*A_KEYS, F.col("at").alias("settled_at")).agg(
+        *[F.min(F.when(F.col("days") == w, F.col("_least"))).alias(f"_c{w}") for w in windows])
 
 
 def with_choices(left_only: DataFrame, b: DataFrame, windows: list[int], money: str = "double") -> DataFrame:
