@@ -15,7 +15,7 @@ from feedmatch.operators import faults, heuristic, quality
 from feedmatch.operators.duplicates import flag_duplicates
 from feedmatch.operators.id_pass import id_pass, id_pass_parts, key_stats
 from feedmatch.operators.columns import suffix_ledger, suffix_processor
-from feedmatch.plans import analysis, controls, settings
+from feedmatch.plans import analysis, controls, rollforward, settings
 from feedmatch.plans.reconcile import heuristic_choice as choose_postings
 from feedmatch.plans.reconcile import heuristic_inputs, reconcile, summarize
 from feedmatch.rules import DEFAULT, LOOSE, STRICT, Rules
@@ -394,6 +394,11 @@ def ordered_exceptions_export(spark: SparkSession, folder: str) -> DataFrame:
     return ordered
 
 
+def month_end_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched and open payments as the books stood at each month-end, and what changed."""
+    return rollforward.month_end_rollforward(*load_feeds(spark, folder))
+
+
 # Fault injection ------------------------------------------------------------------
 
 def inject_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
