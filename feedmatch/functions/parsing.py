@@ -6,6 +6,9 @@ without ever failing a row: anything unreadable becomes null.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +59,33 @@ def timestamp_ntz(c: Column) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+# Parts of a date format, in the order of an ISO date-time.
+_FORMAT_PARTS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
+
+def timestamp_in_format(c: Column, form: str) -> Column:
+    """Text written wholly in ``form`` as a timestamp without zone; anything else null.
+
+    ``form`` is "iso" or a pattern of yyyy, MM, dd and perhaps HH, mm, ss, such as
+    dd/MM/yyyy; a part that it lacks after the day is 0.  Impossible dates are null.
+    """
+    if form == "iso":
+        return timestamp_ntz(c)
+    parts = re.split(r"(yyyy|MM|dd|HH|mm|ss)", form)
+    used = parts[1::2]
+    if not {"yyyy", "MM", "dd"} <= set(used) or len(set(used)) < len(used) or re.search("[A-Za-z]", "".join(parts[::2])):
+        raise ValueError(f"{form!r} is not a date format: it needs yyyy, MM and dd once each, and may have HH, mm and ss")
+    pattern = "^" + "".join(f"([0-9]{{{len(x)}}})" if x in _FORMAT_PARTS else re.escape(x) for x in parts) + r"\z"
+    found = [F.regexp_extract(c, pattern, used.index(x) + 1) if x in used else F.lit("00") for x in _FORMAT_PARTS]
+    day, time = F.concat_ws("-", *found[:3]), F.concat_ws(":", *found[3:])
+    return F.when(c.rlike(pattern), F.concat_ws(" ", day, time).try_cast("timestamp_ntz"))
+
+
+def timestamp_in_formats(c: Column, formats: Sequence[str]) -> Column:
+    """What the first of ``formats`` that fits makes of the whole text."""
+    return F.coalesce(*[timestamp_in_format(c, form) for form in formats])
+
+
 def unreadable(raw: Column, typed: Column) -> Column:
     """True when a present (non-missing) cell could not be read."""
     return ~is_missing(raw) & typed.isNull()

@@ -8,7 +8,7 @@ Jobs that also write outputs put them under the session's checkpoint folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmatch.operators import faults, heuristic, quality
@@ -20,10 +20,10 @@ from feedmatch.plans.reconcile import heuristic_choice as choose_postings
 from feedmatch.plans.reconcile import heuristic_inputs, reconcile, summarize
 from feedmatch.rules import DEFAULT, LOOSE, STRICT, Rules
 from feedmatch.sources import sinks
-from feedmatch.sources.feeds import (LEDGER, LEDGER_OPTIONAL, LEDGER_REQUIRED, PROCESSOR, PROCESSOR_OPTIONAL,
+from feedmatch.sources.feeds import (Dates, LEDGER, LEDGER_OPTIONAL, LEDGER_REQUIRED, PROCESSOR, PROCESSOR_OPTIONAL,
                                      PROCESSOR_REQUIRED, load_feeds, load_presets, read_raw, schema_report,
                                      table_path, type_ledger, type_processor)
-from feedmatch.sources.workdir import job_dir
+from feedmatch.sources.workdir import job_dir, stored
 
 TOLERANCE_GRID = (0.0, 0.01, 0.02, 0.05, 0.10, 0.25)
 WINDOW_GRID = (0, 1, 2, 3, 5, 7)
@@ -334,7 +334,8 @@ def reference_repairs(spark: SparkSession, folder: str) -> DataFrame:
 # Outputs --------------------------------------------------------------------------
 
 def publish_result_tables(spark: SparkSession, folder: str) -> DataFrame:
-    location = job_dir(spark, "warehouse", fresh=False)
+    """Publish the result sets as tables in the warehouse, and count their rows."""
+    location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedmatch_runs"
     tables = sinks.publish_tables(reconciled(spark, folder), "feedmatch_results", location)
     counts = [spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {t}")
               for name, t in tables.items()]
@@ -377,21 +378,29 @@ def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_figures(export_result_files(spark, folder))
 
 
+def _exported(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """``rows`` in order, after they were written so to one CSV file."""
+    rows = stored(rows, name)
+    sinks.write_ordered_csv(rows, order, job_dir(rows.sparkSession, f"{name}-csv"))
+    return rows.orderBy(order.asc_nulls_last())
+
+
 def sorted_processor_export(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.export_sorted(ingest_processor_feed(spark, folder), "txn_id",
-                               job_dir(spark, "sorted_processor"))
+    return _exported(ingest_processor_feed(spark, folder), F.col("txn_id"), "sorted-processor")
 
 
 def sorted_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.export_sorted(ingest_ledger_feed(spark, folder), "external_id",
-                               job_dir(spark, "sorted_ledger"))
+    return _exported(ingest_ledger_feed(spark, folder), F.col("external_id"), "sorted-ledger")
 
 
 def ordered_exceptions_export(spark: SparkSession, folder: str) -> DataFrame:
-    ex = analysis.exceptions(reconciled(spark, folder))
-    ordered = ex.orderBy(F.coalesce("txn_id", "external_id").asc_nulls_last())
-    sinks.write_csv(ordered, job_dir(spark, "ordered_exceptions"), single_file=True)
-    return ordered
+    return _exported(analysis.exceptions(reconciled(spark, folder)), F.coalesce("txn_id", "external_id"), "ordered-exceptions")
+
+
+def reconcile_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconciled rows of feeds that also write dates day first; created_at stays text."""
+    dates = Dates(("settled_at", "posting_date"), ("iso", "dd/MM/yyyy"))
+    return reconcile(*load_feeds(spark, folder, dates=dates))
 
 
 def month_end_rollforward(spark: SparkSession, folder: str) -> DataFrame:

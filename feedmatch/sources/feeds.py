@@ -9,6 +9,7 @@ read becomes null; it never drops its row and never raises.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ PRESETS = "rule_presets"
 
 # Columns each feed must carry, by exact name, and the other documented columns.
 PROCESSOR_REQUIRED = ("txn_id", "user_id", "amount", "currency", "settled_at")
-PROCESSOR_OPTIONAL = ("merchant", "created_at", "status")
+PROCESSOR_OPTIONAL = ("merchant", "created_at", "status", "received_at")
 LEDGER_REQUIRED = ("external_id", "user_id", "amount", "currency", "posting_date")
-LEDGER_OPTIONAL = ("entry_id", "account", "status")
+LEDGER_OPTIONAL = ("entry_id", "account", "status", "received_at")
 
 # Typed column order of each feed.
 PROCESSOR_COLUMNS = ("txn_id", "user_id", "merchant", "amount", "currency",
@@ -38,6 +39,27 @@ DATE_NAME_HINTS = ("date", "created", "settled", "posting")
 _TIMESTAMP_COLUMNS = {"created_at", "settled_at", "posting_date"}
 
 
+@dataclass(frozen=True)
+class Dates:
+    """Which columns of the feeds hold dates, and how these are written.
+
+    columns: names read as dates; all others stay text, whatever they are called.
+        None reads the documented date columns and those whose names say so.
+    formats: tried in order on the whole text: "iso" or patterns such as dd/MM/yyyy.
+    """
+
+    columns: tuple[str, ...] | None = None
+    formats: tuple[str, ...] = ("iso",)
+
+    def hold(self, name: str) -> bool:
+        if self.columns is not None:
+            return name in self.columns
+        return name in _TIMESTAMP_COLUMNS or any(x in name.lower() for x in DATE_NAME_HINTS)
+
+    def read(self, raw: Column) -> Column:
+        return parsing.timestamp_in_formats(raw, self.formats)
+
+
 class MissingColumnsError(ValueError):
     """A feed lacks columns that reconciliation needs."""
 
@@ -85,71 +107,53 @@ def _received_at(df: DataFrame) -> Column:
     return F.col("received_at").cast("timestamp_ntz")
 
 
-def _typed(df: DataFrame, name: str, money: str) -> Column:
-    if name not in df.columns:
-        if name == "amount":
-            dtype = parsing.DECIMAL_TYPE if money == "decimal" else "double"
-        elif name in _TIMESTAMP_COLUMNS:
-            dtype = "timestamp_ntz"
-        else:
-            dtype = "string"
-        return F.lit(None).cast(dtype).alias(name)
+def _typed(df: DataFrame, name: str, money: str, dates: Dates) -> Column:
     if name == "received_at":
         return _received_at(df).alias(name)
-    raw = F.col(name).cast("string")
+    raw = F.col(name).cast("string") if name in df.columns else F.lit(None).cast("string")
     if name == "amount":
         value = parsing.amount_decimal(raw) if money == "decimal" else parsing.amount_double(raw)
-    elif name in _TIMESTAMP_COLUMNS:
-        value = parsing.timestamp_ntz(raw)
+    elif dates.hold(name):
+        value = dates.read(raw)
     else:
         value = parsing.text(raw)
     return value.alias(name)
 
 
-def _extra(df: DataFrame, known: tuple[str, ...]) -> list[Column]:
-    """Undocumented columns pass through: date-like names become timestamps, others text."""
-    out = []
-    for name in df.columns:
-        if name in known:
-            continue
-        raw = F.col(f"`{name}`").cast("string")
-        if any(h in name.lower() for h in DATE_NAME_HINTS):
-            out.append(parsing.timestamp_ntz(raw).alias(name))
-        else:
-            out.append(parsing.text(raw).alias(name))
-    return out
+def _typed_feed(raw: DataFrame, feed: str, required: tuple[str, ...], documented: tuple[str, ...], day: str, money: str, keep_extra: bool, dates: Dates) -> DataFrame:
+    require_columns(raw, required, feed)
+    if not dates.hold(day):
+        raise ValueError(f"{day} must be among the date columns, as records are matched by it")
+    columns = [_typed(raw, c, money, dates) for c in documented]
+    for name in raw.columns if keep_extra else ():
+        if name not in documented:
+            text = F.col(f"`{name}`").cast("string")
+            columns.append((dates.read(text) if dates.hold(name) else parsing.text(text)).alias(name))
+    return raw.select(*columns)
 
 
-def type_processor(raw: DataFrame, money: str = "double", keep_extra: bool = True) -> DataFrame:
+def type_processor(raw: DataFrame, money: str = "double", keep_extra: bool = True, dates: Dates = Dates()) -> DataFrame:
     """Typed processor feed: one row per received row, documented columns first, then any others."""
-    require_columns(raw, PROCESSOR_REQUIRED, PROCESSOR)
-    cols = [_typed(raw, c, money) for c in PROCESSOR_COLUMNS]
-    if keep_extra:
-        cols += _extra(raw, PROCESSOR_COLUMNS)
-    return raw.select(*cols)
+    return _typed_feed(raw, PROCESSOR, PROCESSOR_REQUIRED, PROCESSOR_COLUMNS, "settled_at", money, keep_extra, dates)
 
 
-def type_ledger(raw: DataFrame, money: str = "double", keep_extra: bool = True) -> DataFrame:
+def type_ledger(raw: DataFrame, money: str = "double", keep_extra: bool = True, dates: Dates = Dates()) -> DataFrame:
     """Typed ledger feed: one row per received row, documented columns first, then any others."""
-    require_columns(raw, LEDGER_REQUIRED, LEDGER)
-    cols = [_typed(raw, c, money) for c in LEDGER_COLUMNS]
-    if keep_extra:
-        cols += _extra(raw, LEDGER_COLUMNS)
-    return raw.select(*cols)
+    return _typed_feed(raw, LEDGER, LEDGER_REQUIRED, LEDGER_COLUMNS, "posting_date", money, keep_extra, dates)
 
 
-def load_processor(spark: SparkSession, path: str, money: str = "double") -> DataFrame:
-    return type_processor(read_raw(spark, path), money)
+def load_processor(spark: SparkSession, path: str, money: str = "double", dates: Dates = Dates()) -> DataFrame:
+    return type_processor(read_raw(spark, path), money, dates=dates)
 
 
-def load_ledger(spark: SparkSession, path: str, money: str = "double") -> DataFrame:
-    return type_ledger(read_raw(spark, path), money)
+def load_ledger(spark: SparkSession, path: str, money: str = "double", dates: Dates = Dates()) -> DataFrame:
+    return type_ledger(read_raw(spark, path), money, dates=dates)
 
 
-def load_feeds(spark: SparkSession, folder: str, money: str = "double") -> tuple[DataFrame, DataFrame]:
+def load_feeds(spark: SparkSession, folder: str, money: str = "double", dates: Dates = Dates()) -> tuple[DataFrame, DataFrame]:
     """Typed (processor, ledger) from a folder holding processor_txns and ledger_postings."""
-    return (load_processor(spark, table_path(folder, PROCESSOR), money),
-            load_ledger(spark, table_path(folder, LEDGER), money))
+    return (load_processor(spark, table_path(folder, PROCESSOR), money, dates),
+            load_ledger(spark, table_path(folder, LEDGER), money, dates))
 
 
 def load_presets(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,12 @@ feeds) and avoids recomputing the reconciliation for each of the four sinks.
 
 from __future__ import annotations
 
+import csv
+import io
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,16 +40,48 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """CSV with a header.  ``single_file`` writes one part file, keeping the frame's order."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """A CSV folder; each file has a header."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_ordered_csv(df: DataFrame, order: Column, path: str) -> None:
+    """One CSV file with a header, its rows in ``order`` (nulls last), in the new folder ``path``.
+
+    Many tasks each sort and write a range of the rows.  Their files are then joined
+    in order: by the file system itself where it can (HDFS), else by copying bytes
+    through a small buffer.
+    """
+    spark = df.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    parts, target = hadoop.fs.Path(f"{path}/_ranges"), hadoop.fs.Path(f"{path}/part-00000.csv")
+    files = parts.getFileSystem(conf)
+    (df.orderBy(order.asc_nulls_last()).write.options(**{**CSV_OPTIONS, "header": False}).option("maxRecordsPerFile", 0).csv(parts.toString()))
+    ranges = sorted((x.getPath() for x in files.listStatus(parts) if x.getPath().getName().startswith("part-") and x.getLen()), key=lambda x: x.getName())
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    out = files.create(target, True)
+    out.write(bytearray(header.getvalue().encode()))
+    if files.getScheme() == "hdfs":
+        out.close()
+        if ranges:
+            array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(ranges))
+            for k, x in enumerate(ranges):
+                array[k] = x
+            files.concat(target, array)
+    else:
+        for x in ranges:
+            part = files.open(x)
+            hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            part.close()
+        out.close()
+    files.delete(parts, True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a CSV folder by header name and cast each column to the given type."""
     raw = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_result_sets(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
@@ -58,6 +93,11 @@ def write_result_sets(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def read_result_set(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A result set that ``export_run`` wrote, read back from its CSV files with the types it had."""
+    return read_csv(spark, f"{out_dir}/{name}", spark.read.parquet(f"{out_dir}/_reconciled").schema)
+
+
 def write_summary_json(summary: DataFrame, path: str) -> None:
     """The one-row summary as a JSON object."""
     summary.coalesce(1).write.mode("overwrite").json(path)
@@ -85,10 +125,7 @@ def read_summary_figures(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_run(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
-    """Stage the reconciled rows, write the four result sets and the summary.
-
-    Returns the paths written, including ``params`` when given via ``write_params``.
-    """
+    """Stage the reconciled rows, write the four result sets and the summary; returns their paths."""
     staged = stage(reconciled, f"{out_dir}/_reconciled")
     paths = write_result_sets(staged, out_dir)
     paths["summary"] = f"{out_dir}/summary.json"
@@ -103,20 +140,25 @@ def write_params(spark: SparkSession, params: dict, path: str) -> None:
 
 
 def publish_tables(reconciled: DataFrame, database: str, location: str) -> dict[str, str]:
-    """Save the four result sets as named catalog tables, replacing earlier ones."""
+    """Publish the four result sets as named catalog tables, replacing earlier ones.
+
+    Each run writes to a folder of its own under ``location``.  Only when all four
+    sets are there do the names move on to them, so a run that stops halfway leaves
+    the earlier tables as they were.  Earlier runs' folders stay until somebody
+    removes them.
+    """
     spark = reconciled.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    staged = stage(reconciled, f"{location}/_reconciled")
-    names = {}
+    run = f"{location}/run-{uuid.uuid4().hex[:12]}"
+    staged = stage(reconciled, f"{run}/reconciled")
     for name, select in analysis.RESULT_SETS.items():
-        table = f"{database}.{name}"
-        select(staged).write.mode("overwrite").format("parquet").saveAsTable(table)
-        names[name] = table
+        select(staged).write.parquet(f"{run}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = {name: f"{database}.{name}" for name in analysis.RESULT_SETS}
+    for name, table in names.items():
+        if spark.catalog.tableExists(table) and spark.table(table).dtypes == staged.dtypes:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{run}/{name}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{run}/{name}'")
     return names
-
-
-def export_sorted(df: DataFrame, key: str, path: str) -> DataFrame:
-    """One CSV file with header, rows ascending by ``key`` (code point order), nulls last."""
-    ordered = df.orderBy(F.col(key).asc_nulls_last())
-    write_csv(ordered, path, single_file=True)
-    return ordered
