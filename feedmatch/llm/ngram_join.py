@@ -12,9 +12,12 @@ many as such sets can differ by, which is exact.
 Only sets that share a signature are compared, on all their shingles.  They are
 first compared with the least set of their signature's group; what these links
 join needs no further comparison, so large groups of copies cost one comparison
-a member.  Then the remaining pairs across the joined groups are compared.  Of
-these, a pair's parity bits first tell how many shingles it differs by at least;
-pairs that differ by too many are left out before any row is made of them.
+a member.  Then the remaining pairs across the joined groups are compared, first a
+small random share of them, then a larger one, and at last all that still lie across
+groups.  Sets that are linked in many ways are soon joined, so that the links looked at
+grow with the sets and not with their pairs.  A pair's parity bits tell beforehand how
+many shingles it differs by at least; pairs that differ by too many are left out before
+any row is made of them.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ PART, SUBPARTS, CHOSEN = 14, 4, 2
 PARTS = 16  # parts that give signatures; two sets at the very threshold share none once in 6,000 times, and far less above it
 LEAST = 4  # signatures of fewer shingles say too little and are left out
 SMALL = 11
-ENOUGH = 2  # open pairs a row at which all are compared at once
+ENOUGH = 2  # open pairs a row at which leaders have done their part
+SHARES = (64, 8, 1)  # one open pair in so many is compared in each of the last turns; each leaves about 8 links a set to the next
 PARITY_WORDS = 8  # 64-bit words of parity bits a set; they tell sets of up to about 800 shingles apart
 
 _CHOICES = np.array([[k in c for k in range(SUBPARTS)] for c in combinations(range(SUBPARTS), CHOSEN)], np.uint64)
@@ -96,13 +100,17 @@ def _set_keys(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(signature, set_key) for every signature of every row's set."""
+    """(signature, set_key) for every signature of every set, once for each task that has the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             signed, keys, size = [], [], 0
             for found in shingle_sets(batch.column("text"), width):
+                if (key := _key(found)) in seen:
+                    continue
+                seen.add(key)
                 signed.append(signatures(found, percent))
-                keys.append(np.full(len(signed[-1]), _key(found)))
+                keys.append(np.full(len(signed[-1]), key))
                 size += len(keys[-1])
                 if size > 200_000:
                     yield pa.RecordBatch.from_arrays([np.concatenate(signed).view(np.int64), np.concatenate(keys)], ["signature", "set_key"])
@@ -176,8 +184,8 @@ def _pairs_with_leaders(apart: DataFrame, turn: int) -> DataFrame:
     return led.groupBy(F.col("set_key").alias("src")).agg(F.min("leader")["set_key"].alias("dst"))
 
 
-def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a signature but no group, without those whose parity bits rule out a link.
+def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int, share: int) -> DataFrame:
+    """One in ``share`` of the pairs of sets that share a signature but no group and whose parity bits don't rule out a link.
 
     A pair that shares several signatures is made at the least of them only.
     """
@@ -186,7 +194,8 @@ def _close_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     differ = sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(PARITY_WORDS))
     near = (percent * F.greatest("x.n", "y.n") <= 100 * F.least("x.n", "y.n")) & ((100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
     least = F.array_min(F.array_intersect("x.signatures", "y.signatures")) == F.col("x.signature")
-    return (told.alias("x").join(told.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")) & near & least)
+    drawn = F.pmod(F.xxhash64("x.set_key", "y.set_key"), F.lit(share)) == 0
+    return (told.alias("x").join(told.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") < F.col("y.root")) & drawn & near & least)
             .select(F.col("x.set_key").alias("src"), F.col("y.set_key").alias("dst")))
 
 
@@ -211,18 +220,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     holders = (keyed.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
     sets = _sets(docs.join(holders.select("doc_id"), "doc_id", "left_semi"), width).dropDuplicates(["set_key"]).checkpoint()
 
-    apart, roots, links, before, turn = shared, None, None, None, 0
+    apart, roots, before, turn = _across(shared, None), None, None, 0
+
+    def joined(tried: DataFrame) -> DataFrame:
+        """Roots of all sets linked so far, those among ``tried`` pairs included."""
+        links = _linked(tried, sets, percent)
+        return stars(links if roots is None else links.unionByName(roots.select(F.col("id").alias("src"), F.col("root").alias("dst")))).checkpoint()
+
     while True:
-        apart = _across(apart, roots).checkpoint()
-        rows, pairs = _open_pairs(apart)
-        settled = pairs <= ENOUGH * rows or before is not None and 2 * pairs > before
-        tried = _close_pairs(apart, sets, percent) if settled else _pairs_with_leaders(apart, turn)
-        found = _linked(tried, sets, percent)
-        links = found if links is None else links.unionByName(found)
-        roots = stars(links).checkpoint()
-        if settled:
+        rows, pairs = _open_pairs(apart := apart.checkpoint())
+        if pairs <= ENOUGH * rows or before is not None and 2 * pairs > before:
             break
-        links, before, turn = roots.select(F.col("id").alias("src"), F.col("root").alias("dst")), pairs, turn + 1
+        roots, before, turn = joined(_pairs_with_leaders(apart, turn)), pairs, turn + 1
+        apart = _across(apart, roots)
+    for share in SHARES if pairs > ENOUGH * rows else (1,):
+        roots = joined(_close_pairs(apart, sets, percent, share))
+        apart = _across(apart, roots).checkpoint()
 
     named = (keyed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"))
              .join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")

@@ -10,6 +10,7 @@ import pytest
 
 from feedmatch.llm.contamination import find_contamination
 from feedmatch.llm.lines import deduplicate_lines
+from feedmatch.llm import ngram_join
 from feedmatch.llm.ngram_join import near_duplicates, parities
 from feedmatch.llm.packing import pack_documents
 
@@ -139,3 +140,30 @@ def test_many_edits_of_one_text_keep_their_links(spark):
                 group = [low if x == high else x for x in group]
     assert len(set(group)) > 20
     assert {x.doc_id: x.component_id for x in near_duplicates(frame(spark, variants)).collect()} == dict(enumerate(group))
+
+
+def test_a_large_group_of_edited_copies_costs_few_links(spark, monkeypatch):
+    dice, made = random.Random(8), []
+    linked = ngram_join._linked
+    monkeypatch.setattr(ngram_join, "_linked", lambda tried, *rest: made.append(found := linked(tried, *rest).checkpoint()) or found)
+    text = prose(dice, 60, 5000)
+    copies = [edited(dice, text, 0.02) for _ in range(1500)]
+    sets = [shingles(x) for x in copies]
+    group = list(range(len(copies)))
+
+    def top(k):
+        while group[k] != k:
+            k = group[k]
+        return k
+
+    links = 0
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                links += 1
+                low, high = sorted((top(a), top(b)))
+                group[high] = low
+    found = {x.doc_id: x.component_id for x in near_duplicates(frame(spark, copies)).collect()}
+    assert found == {k: top(k) for k in range(len(copies))}
+    assert sum(x.count() for x in made) < 12 * len(copies) < links / 5
