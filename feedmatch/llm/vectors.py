@@ -1,10 +1,12 @@
 """Near-duplicate vectors by spherical k-means cells and blocked cosine products.
 
-Centres are fitted on a bounded sample.  Every vector belongs to the cell of its
-closest centre.  Vectors near the border of a cell with a lower number visit that
-cell as well, so that links across borders are found there.  Within a cell, only
-vectors of equal label are compared, in blocks of bounded size: a large cell is
-divided into blocks, and each pair of blocks is one matrix product.
+Equal vectors are counted first and compared as one.  Centres are fitted on a bounded
+sample, for each length of vectors apart.  Every vector belongs to the cell of its
+closest centre, and visits the cells whose border is within half the longest link's
+reach.  Of two linked vectors on either side of a border one is always that close to
+it, so no link is lost.  Within a cell, only vectors of equal label are compared, in
+blocks of bounded size: a large cell is divided into blocks, and each pair of blocks
+is one matrix product.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +27,10 @@ from feedmatch.sources.workdir import checkpoint_root
 SAMPLE = 20_000  # vectors that the centres are fitted on
 MOST_CELLS = 4096  # keeps the centres that every task gets within a few MB
 BLOCK = 2000  # vectors on each side of a matrix product
-SPREAD = 5.0  # how many standard deviations of a link's direction the border zone is wide
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(rows, vectors of length 1) of those that are finite and not zero, of the commonest size."""
+def unit_vectors(column: pa.Array) -> tuple[list[int], list[np.ndarray]]:
+    """(rows, vectors of length 1) of those that are finite and not zero."""
     rows, found = [], []
     for k, vector in enumerate(column.to_pylist()):
         if vector and None not in vector:
@@ -37,7 +39,7 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             if np.isfinite(size) and size > 0:
                 rows.append(k)
                 found.append(x / size)
-    return np.array(rows, int), np.array(found, object if len({len(x) for x in found}) > 1 else float)
+    return rows, found
 
 
 def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
@@ -58,30 +60,35 @@ def _units(vectors: DataFrame) -> DataFrame:
         for batch in batches:
             rows, units = unit_vectors(batch.column("embedding"))
             own = batch.select(["vec_id", "label"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array([np.asarray(x, float).tobytes() for x in units], pa.binary())], ["vec_id", "label", "unit"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array([x.tobytes() for x in units], pa.binary())], ["vec_id", "label", "unit"])
 
     types = {x: vectors.schema[x].dataType.simpleString() for x in ("vec_id", "label")}
     return (vectors.where("vec_id is not null and label is not null").select("vec_id", "label", "embedding").dropDuplicates(["vec_id"])
             .mapInArrow(run, f"vec_id {types['vec_id']}, label {types['label']}, unit binary"))
 
 
-def _in_cells(units: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    """``units`` with cell and visits: once in its own cell and once in each it visits."""
-    reach = sqrt(2 - 2 * threshold) * min(1.0, SPREAD / sqrt(centres.shape[1]))
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+def _in_cells(units: DataFrame, centres: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """``units`` with cell, home and open_to: once in each cell that a vector belongs to or visits, all of which open_to lists."""
+    reach = sqrt(max(0, 2 - 2 * threshold)) / 2 + 1e-6
+    apart = {size: np.sqrt(np.maximum(0, 2 - 2 * x @ x.T)) for size, x in centres.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = np.frombuffer(b"".join(batch.column("unit").to_pylist())).reshape(batch.num_rows, -1) @ centres.T
-                home = near.argmax(1)
-                open_to = near.max(1)[:, None] - near <= reach * apart[home]
-                open_to &= np.arange(len(centres)) <= home[:, None]
-                open_to[np.arange(len(home)), home] = True
-                row, cell = np.nonzero(open_to)
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(row)).columns, pa.array(cell.astype(np.int32)), pa.array(cell != home[row])], [*batch.schema.names, "cell", "visits"])
-
-    return units.mapInArrow(run, ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in units.schema) + ", cell int, visits boolean")
+            sizes = pa.compute.binary_length(batch.column("unit")).to_numpy() // 8
+            for size in np.unique(sizes):
+                own = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                if size not in centres:  # too few vectors of this length for one to be in the sample
+                    row, cell, home, edges = np.arange(own.num_rows), np.zeros(own.num_rows, int), np.zeros(own.num_rows, int), np.arange(own.num_rows + 1)
+                else:
+                    near = np.frombuffer(b"".join(own.column("unit").to_pylist())).reshape(own.num_rows, size) @ centres[size].T
+                    home = near.argmax(1)
+                    row, cell = np.nonzero(near.max(1)[:, None] - near <= reach * apart[size][home])
+                    edges = np.searchsorted(row, np.arange(own.num_rows + 1))
+                open_to = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(cell.astype(np.int32)))
+                taken = pa.array(row)
+                yield pa.RecordBatch.from_arrays([*own.take(taken).columns, pa.array(cell.astype(np.int32)), pa.array(home[row].astype(np.int32)), open_to.take(taken)], [*own.schema.names, "cell", "home", "open_to"])
+
+    return units.mapInArrow(run, ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in units.schema) + ", cell int, home int, open_to array<int>")
 
 
 def linked_groups(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -97,49 +104,72 @@ def linked_groups(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.nda
         least = now
 
 
+def _fit_all(units: DataFrame) -> dict[int, np.ndarray]:
+    """Centres for each length of vectors in a sample; the same on every run."""
+    count = units.count()
+    sample = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(count // SAMPLE + 1)) == 0).limit(2 * SAMPLE).select("vec_id", "unit").collect()
+    by_size: dict[int, list[np.ndarray]] = {}
+    for x in sorted(sample):
+        by_size.setdefault(len(x.unit) // 8, []).append(np.frombuffer(x.unit))
+    return {size: fit_centres(np.array(x), min(MOST_CELLS, ceil(sqrt(count * len(x) / len(sample)) / 4))) for size, x in by_size.items()}
+
+
+def _compare(table: pa.Table, threshold: float) -> pa.Table:
+    """Links between two blocks of a cell, or within one: (vec_id, links, least id reached)."""
+    ids, copies, own, home, cell = (table.column(x).to_numpy() for x in ("vec_id", "copies", "own", "home", "cell"))
+    units = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    near = units[left] @ units[right].T >= threshold
+    near &= ~((home != cell)[left][:, None] & (home != cell)[right])  # two visitors meet elsewhere
+    if low == high:
+        near = np.triu(near, 1)
+    one, other = np.nonzero(near)
+    one, other = left[one], right[other]
+    # A pair that meets in the homes of both counts in the lower one only.
+    lists = table.column("open_to").combine_chunks()
+    visits = np.zeros((len(ids), 1 + max(int(home.max()), int(np.max(lists.flatten().to_numpy(), initial=0)))), bool)
+    visits[np.repeat(np.arange(len(ids)), pa.compute.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()] = True
+    guest, host = np.where(home[one] != cell[one], (one, other), (other, one))
+    counted = ~(visits[host, home[guest]] & (home[guest] < cell[0]))
+    one, other = one[counted], other[counted]
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, one, copies[other])
+    np.add.at(links, other, copies[one])
+    found = np.flatnonzero(links)
+    return pa.table({"vec_id": ids[found], "links": links[found], "least": linked_groups(ids, one, other)[found]})
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     """Link ``vectors`` (vec_id, embedding, label) of equal label by cosine.
 
     Returns one row per input row: vec_id, n_links (others with a cosine of
     ``threshold`` or more), component_id (least vec_id reachable by links, itself
     included) and kept (whether it stands for its group).  Vectors that are null,
-    zero, not finite or of another size than most, and those without label or id,
-    link with nothing.  Rows that repeat a vec_id count as one vector.
+    zero or not finite, and those without label or id, link with nothing; others only
+    with those of their length.  Rows that repeat a vec_id count as one vector.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     ship_package()
-    units = _units(vectors).checkpoint()
-    sizes = units.groupBy(F.octet_length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    units = units.where(F.octet_length("unit") == sizes["size"])
-    sample = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(sizes["count"] // SAMPLE + 1)) == 0).limit(2 * SAMPLE).select("vec_id", "unit").collect()
-    known = np.array([np.frombuffer(x.unit) for x in sorted(sample)] or [np.frombuffer(units.first().unit)])
-    celled = _in_cells(units, fit_centres(known, min(MOST_CELLS, ceil(sqrt(sizes["count"]) / 4))), threshold).checkpoint()
-
-    blocks = celled.groupBy("label", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    dealt = (celled.join(blocks, ["label", "cell"]).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("vec_id", "label", "cell", "unit", "visits", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, own, visits = (table.column(x).to_numpy() for x in ("vec_id", "own", "visits"))
-        units = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        near = units[left] @ units[right].T >= threshold
-        near &= ~(visits[left][:, None] & visits[right])
-        if low == high:
-            near = np.triu(near, 1)
-        one, other = np.nonzero(near)
-        one, other = left[one], right[other]
-        links = np.bincount(one, minlength=len(ids)) + np.bincount(other, minlength=len(ids))
-        found = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[found], "links": links[found], "least": linked_groups(ids, one, other)[found]})
+    every = _units(vectors).withColumn("seal", F.md5("unit")).checkpoint()
+    units = every.groupBy("label", "seal").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")).drop("seal").checkpoint()
+    celled = _in_cells(units, _fit_all(units), threshold).withColumn("size", F.octet_length("unit")).checkpoint()
 
+    place = ["label", "size", "cell"]
+    blocks = celled.groupBy(place).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = (celled.join(blocks, place).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(*place, "vec_id", "copies", "unit", "home", "open_to", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     id_type = vectors.schema["vec_id"].dataType.simpleString()
-    found = dealt.groupBy("label", "cell", "low", "high").applyInArrow(compare, f"vec_id {id_type}, links long, least {id_type}").checkpoint()
+    found = dealt.groupBy(*place, "low", "high").applyInArrow(lambda x: _compare(x, threshold), f"vec_id {id_type}, links long, least {id_type}").checkpoint()
     roots = stars(found.select(F.col("vec_id").alias("src"), F.col("least").alias("dst"))).select(F.col("id").alias("vec_id"), "root")
-    return (vectors.select("vec_id").join(found.groupBy("vec_id").agg(F.sum("links").alias("n_links")), "vec_id", "left").join(roots, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"), F.col("root").isNull().alias("kept")))
+
+    # What a group of equal vectors has found holds for each of them.
+    groups = (units.select("vec_id", "copies").join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left").join(roots, "vec_id", "left")
+              .select(F.col("vec_id").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("root")))
+    firsts = every.groupBy("label", "seal").agg(F.min("vec_id").alias("first"))
+    judged = every.select("vec_id", "label", "seal").join(firsts, ["label", "seal"]).join(groups, "first").select("vec_id", "n_links", "root")
+    return (vectors.select("vec_id").join(judged, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("vec_id"))))

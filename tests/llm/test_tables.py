@@ -27,6 +27,36 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     assert {x.vec_id: (x.n_links, x.component_id, x.kept) for x in found} == expected
 
 
+def links_by_hand(vectors, threshold):
+    """(links, least place reached) of each vector, all pairs compared."""
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = (unit @ unit.T >= threshold) & ~np.eye(len(vectors), dtype=bool)
+    least = np.arange(len(vectors))
+    while True:
+        now = np.minimum(least, np.where(near, least, len(vectors)).min(1))
+        if (now == least).all():
+            return near.sum(1), least
+        least = now
+
+
+def test_links_along_few_directions_and_of_two_lengths_are_all_found(spark):
+    """Neighbours differ mainly along the lines between centres, where borders cut most links."""
+    dice = np.random.default_rng(5)
+    flat = dice.normal(size=(1500, 64)) * np.where(np.arange(64) < 3, 1, 0.02)
+    short = np.repeat(dice.normal(size=(40, 10)), 2, axis=0)
+    rows = [(k, x.tolist(), 1) for k, x in enumerate(flat)] + [(5000 + k, x.tolist(), 1) for k, x in enumerate(short)]
+    found = {x.vec_id: (x.n_links, x.component_id) for x in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.93).collect()}
+    for start, vectors in ((0, flat), (5000, short)):
+        links, least = links_by_hand(vectors, 0.93)
+        assert {k: found[start + k] for k in range(len(vectors))} == {k: (links[k], start + least[k]) for k in range(len(vectors))}
+
+
+def test_copies_of_one_vector_are_compared_as_one(spark):
+    rows = spark.range(20_000).selectExpr("id as vec_id", "if(id < 19990, array(1.0D, 2.0D), array(1.0D, 2.1D + 0 * id)) as embedding", "7 as label")
+    found = near_duplicate_vectors(rows, 0.93).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(x) for x in found] == [(19_999, 0, 20_000)]
+
+
 def test_longest_rule_decides_and_block_wins_ties(spark):
     rules = spark.createDataFrame([("allow", "org", "/"), ("block", "a.org", "/x"), ("allow", "a.org", "/x"), ("block", "b.com", ""), ("allow", "b.com", "/ok")], "verdict string, host string, path string")
     urls = {
