@@ -41,7 +41,8 @@ PARTS = 16  # parts that give signatures; two sets at the very threshold share n
 LEAST = 4  # signatures of fewer shingles say too little and are left out
 SMALL = 11
 ENOUGH = 2  # open pairs a row at which leaders have done their part
-SHARES = (64, 8, 1)  # one open pair in so many is compared in each of the last turns; each leaves about 8 links a set to the next
+SHARES = (64, 8)  # one open pair in so many is compared before all are
+SIGNATURES = 8  # and only those that share one signature in so many
 PARITY_WORDS = 8  # 64-bit words of parity bits a set; they tell sets of up to about 800 shingles apart
 
 _CHOICES = np.array([[k in c for k in range(SUBPARTS)] for c in combinations(range(SUBPARTS), CHOSEN)], np.uint64)
@@ -233,9 +234,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
             break
         roots, before, turn = joined(_pairs_with_leaders(apart, turn)), pairs, turn + 1
         apart = _across(apart, roots)
-    for share in SHARES if pairs > ENOUGH * rows else (1,):
-        roots = joined(_close_pairs(apart, sets, percent, share))
+    for share in SHARES if pairs > ENOUGH * rows else ():
+        some = apart.where(F.pmod(F.xxhash64("signature", F.lit(share)), F.lit(SIGNATURES)) == 0)
+        roots = joined(_close_pairs(_across(some, roots), sets, percent, share))
+    if pairs > ENOUGH * rows:
         apart = _across(apart, roots).checkpoint()
+    roots = joined(_close_pairs(apart, sets, percent, 1))
 
     named = (keyed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"))
              .join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")
