@@ -8,9 +8,11 @@ interval for any m, so the intervals are found by grouping on names and the arra
 itself is never sorted as a whole.
 
 A maximal repeated run of ``min_words`` words or more is the union of its shortest
-stretches that hold as many words, one starting and one ending at each line.  So
-only those stretches are grouped.  Of each interval the first copy, by doc_id and
-line, stays, and the lines of the others go.
+stretches that hold as many words, one starting and one ending at each line with
+words.  So only those stretches are grouped.  Of each interval the first copy, by
+doc_id and line, stays, and the lines of the others go.  Stretches travel as ranges
+of lines, whatever their length, and ranges that overlap are merged before they meet
+the text.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmatch.llm.shingles import mix
@@ -35,12 +37,13 @@ _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 def stretches(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(interval name, first line, number of lines) of the shortest stretches with ``min_words`` words."""
     lines = text.split("\n")
-    words = np.concatenate(([0], np.cumsum([len(x.split()) for x in lines])))
+    own = np.array([len(x.split()) for x in lines])
+    words = np.concatenate(([0], np.cumsum(own)))
     firsts = np.arange(len(lines))
     opened = np.searchsorted(words, words[:-1] + min_words)
     closed = np.searchsorted(words, words[1:] - min_words, "right") - 1
     spans = np.unique(np.concatenate((
-        np.stack((firsts, opened), 1)[opened <= len(lines)], np.stack((closed, firsts + 1), 1)[closed >= 0])), axis=0)
+        np.stack((firsts, opened), 1)[(own > 0) & (opened <= len(lines))], np.stack((closed, firsts + 1), 1)[(own > 0) & (closed >= 0)])), axis=0)
     if not len(spans):
         return np.empty(0, np.int64), firsts[:0], firsts[:0]
     first, size = spans[:, 0], spans[:, 1] - spans[:, 0]
@@ -84,10 +87,20 @@ def deduplicate_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = _named(docs, min_words).checkpoint()
     place = F.struct("doc_id", "seal", "first")
     copied = named.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("not (kept <=> last)").select("name", "kept")
-    cuts = (named.join(copied, "name").where(~place.eqNullSafe(F.col("kept")))
-            .groupBy(F.col("doc_id").alias("_id"), F.col("seal").alias("_seal"))
-            .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", F.col("first") + F.col("size") - 1)))).alias("_cut")))
-    kept = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_cut", k))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    later = named.join(copied, "name").where(~place.eqNullSafe(F.col("kept"))).groupBy("doc_id", "seal", "first").agg(F.max(F.col("first") + F.col("size")).alias("end"))
+
+    # A range opens a new cut where no earlier one reaches it.
+    order = Window.partitionBy("doc_id", "seal").orderBy("first")
+    opens = F.coalesce(F.col("first") > F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    cuts = (later.withColumn("opens", opens).withColumn("cut", F.sum(F.col("opens").cast("int")).over(order)).groupBy("doc_id", "seal", "cut").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+            .groupBy(F.col("doc_id").alias("_id"), F.col("seal").alias("_seal")).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("_cuts")))
+
+    lines = F.split("text", "\n")
+    between = lambda start, end: F.slice(lines, start + 1, end - start)
+    reached = lambda k: F.coalesce(F.get("_cuts", k - 1)["end"], F.lit(0))
+    kept = F.concat(F.flatten(F.transform("_cuts", lambda x, k: between(reached(k), x["first"]))), between(reached(F.size("_cuts")), F.size(lines)))
+    left = F.array_join(kept, "\n")
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).when(F.trim(F.translate(left, "\n\r\t", "   ")) == "", "").otherwise(left)
+    removed = F.aggregate("_cuts", F.lit(0), lambda n, x: n + x["end"] - x["first"])
     return (docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_seal")), "left")
-            .withColumns({"text": text, "n_removed": F.coalesce(F.size("_cut"), F.lit(0))}).drop("_id", "_seal", "_cut"))
+            .withColumns({"text": text, "n_removed": F.coalesce(removed, F.lit(0))}).drop("_id", "_seal", "_cuts"))

@@ -8,9 +8,9 @@ import zlib
 import numpy as np
 import pytest
 
+from feedmatch.llm import ngram_join
 from feedmatch.llm.contamination import find_contamination
 from feedmatch.llm.lines import deduplicate_lines
-from feedmatch.llm import ngram_join
 from feedmatch.llm.ngram_join import near_duplicates, parities
 from feedmatch.llm.packing import pack_documents
 
@@ -167,3 +167,34 @@ def test_a_large_group_of_edited_copies_costs_few_links(spark, monkeypatch):
     found = {x.doc_id: x.component_id for x in near_duplicates(frame(spark, copies)).collect()}
     assert found == {k: top(k) for k in range(len(copies))}
     assert sum(x.count() for x in made) < 12 * len(copies) < links / 5
+
+
+def test_long_blank_runs_between_repeated_lines(spark):
+    line = lambda k: " ".join(f"w{k}x{j}" for j in range(30))
+    blank = "\n" * 100_000
+    copied = f"{line(1)}{blank}{line(2)}\nshort\n{line(3)}"
+    found = {x.doc_id: x for x in deduplicate_lines(frame(spark, [copied, copied + " ", f"own{blank}{copied}{blank}own"])).collect()}
+    assert found[0].text == copied and found[0].n_removed == 0
+    assert found[1].text.split() == line(3).split()  # its last line differs by a space
+    assert found[2].text.split() == ["own", "own"]
+
+
+def test_lines_kept_are_those_outside_later_copies(spark):
+    """Against all stretches of lines, each looked up among the earlier ones."""
+    dice = random.Random(12)
+    lines = [prose(dice, n) for n in (0, 3, 8, 13, 26)]
+    texts = ["\n".join(dice.choices(lines, k=dice.choice([1, 4, 9, 30]))) for _ in range(40)]
+    seen, expected = set(), []
+    copies = [x.split("\n") for x in texts]
+    for own in copies:
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                words = [len(x.split()) for x in own[a:b]]
+                if sum(words) >= 25 and words[0] and words[-1] and (sum(words[1:]) < 25 or sum(words[:-1]) < 25):
+                    if tuple(own[a:b]) in seen:
+                        gone.update(range(a, b))
+                    seen.add(tuple(own[a:b]))
+        left = "\n".join(x for k, x in enumerate(own) if k not in gone)
+        expected.append(left if left.split() else ("" if gone else left))
+    assert {x.doc_id: x.text for x in deduplicate_lines(frame(spark, texts)).collect()} == dict(enumerate(expected))
