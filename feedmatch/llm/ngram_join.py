@@ -13,8 +13,7 @@ Only sets that share a signature are compared, on all their shingles.  They are
 first compared with the least set of their signature's group; what these links
 join needs no further comparison, so large groups of copies cost one comparison
 a member.  Then the remaining pairs across the joined groups are compared, first a
-small random share of them, then a larger one, and at last all that still lie across
-groups.  Sets that are linked in many ways are soon joined, so that the links looked at
+small random share of them, and then all that still lie across groups.  Sets that are linked in many ways are soon joined, so that the links looked at
 grow with the sets and not with their pairs.  A pair's parity bits tell beforehand how
 many shingles it differs by at least; pairs that differ by too many are left out before
 any row is made of them.
@@ -40,9 +39,9 @@ PART, SUBPARTS, CHOSEN = 14, 4, 2
 PARTS = 16  # parts that give signatures; two sets at the very threshold share none once in 6,000 times, and far less above it
 LEAST = 4  # signatures of fewer shingles say too little and are left out
 SMALL = 11
-ENOUGH = 2  # open pairs a row at which leaders have done their part
-SHARES = (64, 8)  # one open pair in so many is compared before all are
-SIGNATURES = 8  # and only those that share one signature in so many
+ENOUGH = 2  # open pairs a row at which all are compared at once
+SHARE = 16  # else one pair in so many is compared before all are,
+SIGNATURES = 8  # of those that share one signature in so many
 PARITY_WORDS = 8  # 64-bit words of parity bits a set; they tell sets of up to about 800 shingles apart
 
 _CHOICES = np.array([[k in c for k in range(SUBPARTS)] for c in combinations(range(SUBPARTS), CHOSEN)], np.uint64)
@@ -178,9 +177,9 @@ def _open_pairs(apart: DataFrame) -> tuple[int, int]:
     return rows or 0, pairs or 0
 
 
-def _pairs_with_leaders(apart: DataFrame, turn: int) -> DataFrame:
-    """Each set with one leader, the first set of a signature in an order that changes with ``turn``."""
-    order = F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "root")
+def _pairs_with_leaders(apart: DataFrame) -> DataFrame:
+    """Each set with one leader, the first set of a signature in a random order."""
+    order = F.struct(F.xxhash64("set_key"), "set_key", "root")
     led = apart.withColumn("leader", F.min(order).over(Window.partitionBy("signature"))).where(F.col("root") != F.col("leader.root"))
     return led.groupBy(F.col("set_key").alias("src")).agg(F.min("leader")["set_key"].alias("dst"))
 
@@ -221,23 +220,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     holders = (keyed.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
     sets = _sets(docs.join(holders.select("doc_id"), "doc_id", "left_semi"), width).dropDuplicates(["set_key"]).checkpoint()
 
-    apart, roots, before, turn = _across(shared, None), None, None, 0
+    apart, roots = _across(shared, None), None
 
     def joined(tried: DataFrame) -> DataFrame:
         """Roots of all sets linked so far, those among ``tried`` pairs included."""
         links = _linked(tried, sets, percent)
         return stars(links if roots is None else links.unionByName(roots.select(F.col("id").alias("src"), F.col("root").alias("dst")))).checkpoint()
 
-    while True:
-        rows, pairs = _open_pairs(apart := apart.checkpoint())
-        if pairs <= ENOUGH * rows or before is not None and 2 * pairs > before:
-            break
-        roots, before, turn = joined(_pairs_with_leaders(apart, turn)), pairs, turn + 1
-        apart = _across(apart, roots)
-    for share in SHARES if pairs > ENOUGH * rows else ():
-        some = apart.where(F.pmod(F.xxhash64("signature", F.lit(share)), F.lit(SIGNATURES)) == 0)
-        roots = joined(_close_pairs(_across(some, roots), sets, percent, share))
+    rows, pairs = _open_pairs(apart)
     if pairs > ENOUGH * rows:
+        roots = joined(_pairs_with_leaders(apart))
+        apart = _across(apart, roots).checkpoint()
+        some = apart.where(F.pmod(F.xxhash64("signature"), F.lit(SIGNATURES)) == 0)
+        roots = joined(_close_pairs(some, sets, percent, SHARE))
         apart = _across(apart, roots).checkpoint()
     roots = joined(_close_pairs(apart, sets, percent, 1))
 
