@@ -113,8 +113,8 @@ def daily_control_totals(spark: SparkSession, ledger_landing: str, out: str, fil
 
     Each batch adds its partial sums to an additive log and its late rows to the
     late-arrivals table, both in the batch's own partition (a retried batch
-    replaces its own output).  ``emitted_days`` lists the days whose allowance
-    has passed on the arrival clock.
+    replaces its own output).  As soon as the latest arrival passes the end of a
+    day's allowance, the batch emits that day (see ``emitted_days``).
     """
     l = type_ledger(read_landing(spark, ledger_landing, files_per_batch))
 
@@ -130,22 +130,39 @@ def daily_control_totals(spark: SparkSession, ledger_landing: str, out: str, fil
             F.count_if(~F.col("_on_time")).alias("late_rows"),
             F.max("received_at").alias("clock"))
         part.write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        _emit_due_days(spark, out, batch_id)
 
     run_available(l.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return totals_from_partials(spark, out)
 
 
-def totals_from_partials(spark: SparkSession, out: str) -> DataFrame:
-    schema = "posting_day date, currency string, postings bigint, amount double, late_rows bigint, clock timestamp_ntz"
-    parts = (spark.read.parquet(f"{out}/partials") if changelog.exists(spark, f"{out}/partials")
-             else spark.createDataFrame([], schema))
+def _totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("posting_day", "currency").agg(
         F.sum("postings").cast("bigint").alias("postings"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
         F.sum("late_rows").cast("bigint").alias("late_rows"))
 
 
-def emitted_days(spark: SparkSession, out: str) -> DataFrame:
-    """Daily totals whose allowance has passed by the latest arrival seen."""
-    clock = spark.read.parquet(f"{out}/partials").select(F.max("clock")).scalar()
+def _emit_due_days(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Write the days that fell due with this batch.
+
+    A day is due in the one batch that moves the latest arrival past its deadline, so
+    it is emitted once, and a retried batch emits the same days again in its own place.
+    """
+    parts = spark.read.parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id)
+    before, now = parts.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("clock"))), F.max("clock")).first()
     deadline = F.timestamp_add("DAY", F.lit(ALLOWANCE_DAYS + 1), F.col("posting_day").cast("timestamp_ntz"))
-    return totals_from_partials(spark, out).where(deadline <= clock)
+    due = parts.where(deadline <= F.lit(now).cast("timestamp_ntz"))
+    if before is not None:
+        due = due.where(deadline > F.lit(before).cast("timestamp_ntz"))
+    _totals(due).where("postings > 0").drop("late_rows").write.mode("overwrite").parquet(f"{out}/emitted/batch_id={batch_id}")
+
+
+def totals_from_partials(spark: SparkSession, out: str) -> DataFrame:
+    schema = "posting_day date, currency string, postings bigint, amount double, late_rows bigint, clock timestamp_ntz"
+    return _totals(spark.read.parquet(f"{out}/partials") if changelog.exists(spark, f"{out}/partials")
+                   else spark.createDataFrame([], schema))
+
+
+def emitted_days(spark: SparkSession, out: str) -> DataFrame:
+    """(posting_day, currency, postings, amount, batch_id): on-time totals of each day, emitted when its allowance had passed."""
+    return spark.read.parquet(f"{out}/emitted")
