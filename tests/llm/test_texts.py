@@ -198,3 +198,12 @@ def test_lines_kept_are_those_outside_later_copies(spark):
         left = "\n".join(x for k, x in enumerate(own) if k not in gone)
         expected.append(left if left.split() else ("" if gone else left))
     assert {x.doc_id: x.text for x in deduplicate_lines(frame(spark, texts)).collect()} == dict(enumerate(expected))
+
+
+def test_runs_of_one_word_lines_and_runs_repeated_in_a_row(spark):
+    verse = "\n".join(f"v{k % 7}x{k}" for k in range(40))
+    texts = [f"{verse}\nend", f"start\n{verse}\n\n", "\n".join([verse] * 3), verse.replace("v3x10\n", "v3x10\n\n"), None]
+    rows = frame(spark, texts)
+    found = {x.doc_id: x.text for x in deduplicate_lines(rows.union(rows)).distinct().collect()}
+    # The blank line in the fourth text parts two runs, of which only the second has 25 words.
+    assert found == {0: texts[0], 1: "start\n\n", 2: "", 3: "\n".join(verse.split("\n")[:11]) + "\n", 4: None}
