@@ -2,10 +2,14 @@
 
 A text is cut into windows of running words, repeats kept, and each window is
 compressed with two zstandard dictionaries.  Both hold the same ordinary passages; the
-toxic one also holds the beginnings of words that set toxic texts apart.  Beginnings
-reach further than whole words where a language builds many words from one stem.  What
-both dictionaries know cancels out, so the bytes that the toxic one saves tell of toxic
-words alone.
+toxic one also holds short excerpts of running toxic text.  What both dictionaries know
+cancels out, so the bytes that the toxic one saves tell of toxic text alone.
+
+The excerpts are chosen as zstandard's own trainer does, by the short strings that they
+cover: the next excerpt is always the one with most weight for its length, and what it
+covers weighs nothing from then on.  Here strings weigh by how much more often toxic
+texts hold them than ordinary ones, not by how often they occur.
+
 How much each number of saved bytes says, the size of the toxic dictionary and the
 score are calibrated on known texts that did not train the dictionaries.
 """
@@ -16,7 +20,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, sqrt
+from heapq import heapify, heappop, heappush
+from math import fsum, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +33,10 @@ from feedmatch.llm.samples import distinct_sample
 from feedmatch.sources.shipping import ship_package
 
 LABELLED = 8_000  # labelled texts that the dictionaries and the score are learned from
-SIZES = (25, 50, 100)  # beginnings in the toxic dictionary, to choose from
+SIZES = (25, 50, 100)  # excerpts in the toxic dictionary, to choose from
+EXCERPT = 3  # words
 WINDOW = 16  # words
-BEGINNING = range(4, 10)  # characters of a beginning, the space before it included
+PIECE = 6  # characters of the strings that excerpts cover
 COMMON = 100_000  # bytes of ordinary passages in both dictionaries
 PASSAGES = 20  # windows that one text gives to them at most
 END = 24  # bytes of known text after each window
@@ -81,42 +87,47 @@ def _shares(saved: np.ndarray) -> np.ndarray:
     return np.bincount(np.clip(saved, *SAVED) - SAVED[0], minlength=SAVED[1] - SAVED[0] + 1) / len(saved)
 
 
-def _beginnings(text: str) -> set[str]:
-    found = set()
-    for word in set(_WORD.findall(text.lower())):
-        word = f" {word} "
-        found.update(word[:k] for k in BEGINNING if k < len(word))
-        found.add(word)
-    return found
+def _running(words: list[str]) -> str:
+    return f" {' '.join(words)} "
 
 
-def _telling(texts: list[tuple[str, int]], most: int) -> list[str]:
-    """Beginnings by how much more often toxic texts have them, weighted by how many do; none begins another."""
-    counts, sizes = (Counter(), Counter()), Counter(label for _, label in texts)
-    for text, label in texts:
-        counts[label].update(_beginnings(text))
-    ordinary, weight = counts[0], {}
-    for x, n in counts[1].items():
-        ratio = (n + 0.5) / sizes[1] * sizes[0] / (ordinary[x] + 0.5)
-        if n > 2 and ratio > 2:
-            weight[x] = n * log(ratio)
-    telling: list[str] = []
-    for x in sorted(weight, key=lambda x: (-weight[x], -len(x), x)):
-        if len(telling) == most:
-            break
-        if not any(x.startswith(y) or y.startswith(x) for y in telling):
-            telling.append(x)
-    return telling
+def _pieces(running: str) -> set[str]:
+    return {running[k:k + PIECE] for k in range(len(running) - PIECE + 1)}
 
 
-def _common(texts: list[tuple[str, int]], telling: list[str]) -> bytes:
-    """Ordinary passages without a telling beginning."""
-    told, found, size = re.compile("|".join(map(re.escape, telling)) or r"(?!)"), [], 0
+def _excerpts(texts: list[tuple[str, int]], most: int) -> list[str]:
+    """Excerpts of toxic texts that cover the strings which set these apart, the weightiest first."""
+    toxic = [_WORD.findall(text.lower()) for text, label in texts if label]
+    often = {x: n for x, n in Counter(x for words in toxic for x in _pieces(_running(words))).items() if n > 2}
+    ordinary = Counter(x for text, label in texts if not label for x in _pieces(_running(_WORD.findall(text.lower()))) if x in often)
+    weight = {}
+    for x, n in often.items():
+        ratio = (n + 0.5) / len(toxic) * (len(texts) - len(toxic)) / (ordinary[x] + 0.5)
+        if ratio > 2:
+            weight[x] = n * log(ratio)
+    worth = lambda x: fsum(weight.get(y, 0) for y in _pieces(x)) / len(x)
+    open_, chosen = [(-worth(x), x) for x in {_running(words[k:k + EXCERPT]) for words in toxic for k in range(max(1, len(words) - EXCERPT + 1))}], []
+    heapify(open_)
+    while open_ and len(chosen) < most:
+        _, x = heappop(open_)
+        now = worth(x)
+        if now and open_ and -now > open_[0][0]:
+            heappush(open_, (-now, x))
+        elif now:
+            chosen.append(x)
+            for y in _pieces(x):
+                weight.pop(y, None)
+    return chosen
+
+
+def _common(texts: list[tuple[str, int]]) -> bytes:
+    """Passages of ordinary texts."""
+    found, size = [], 0
     for text, label in texts:
         if size >= COMMON:
             break
         if not label:
-            own = [x for x in windows(text)[:PASSAGES] if not told.search(x.decode())]
+            own = windows(text)[:PASSAGES]
             found += own
             size += sum(map(len, own))
     return b"".join(found)
@@ -152,11 +163,11 @@ def fit_toxicity(labelled: DataFrame, most: int = LABELLED) -> Toxicity:
     label = np.array([x for _, x in rest], int)
     if len({x for _, x in train}) < 2 or len(set(label)) < 2:
         return Toxicity(b"", b"", np.zeros(SAVED[1] - SAVED[0] + 1), 0.0, -np.inf)
-    telling = _telling(train, max(SIZES))
-    common, found, best = _common(train, telling), [windows(x) for x, _ in rest], None
+    excerpts = _excerpts(train, max(SIZES))
+    common, found, best = _common(train), [windows(x) for x, _ in rest], None
     end = common[-END:]
     for size in SIZES:
-        toxic = "".join(reversed(telling[:size])).encode()
+        toxic = "".join(reversed(excerpts[:size])).encode()
         encoders = _encoders(common, toxic)
         shares = np.array([_shares(_saved(encoders, x, end)) for x in found])
         usual = shares.mean(0) + 1e-6
