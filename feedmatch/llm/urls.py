@@ -1,7 +1,8 @@
 """Judge web addresses by allow and block rules, with DataFrame functions only.
 
-Every address is expanded into expressions, each suffix of its host with each
-prefix of its path that is as long as some rule's path.  Expressions meet rules in
+Every address is expanded into expressions, suffixes of its host with prefixes of
+its path, that have as many labels and characters as some rule.  So a host of many
+labels takes no more expressions than others.  Expressions meet rules in
 an equi-join on the first PREFIX hex digits of their SHA-256 digests; the full
 digests then confirm the match, and the longest rule decides.
 """
@@ -31,21 +32,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     fitting rule wins, and block wins where rules are equal; ``rule`` is its host
     and path.  An address that no rule fits has a null rule and the verdict
     ``otherwise``.  Null addresses and those without ``://`` have an empty host
-    and path, which no rule fits.  Columns of the same names are replaced.
+    and path, which no rule fits, and neither does a rule whose path starts without
+    a slash fit any address.  Columns of the same names are replaced.
     """
     rule = F.concat(F.translate("host", ascii_uppercase, ascii_lowercase), F.coalesce("path", F.lit("")))
-    rules = (rules.where("host != ''").select(rule.alias("rule"), "verdict", F.length(F.coalesce("path", F.lit(""))).alias("long"))
+    long = F.length(F.coalesce("path", F.lit("")))
+    rules = (rules.where("host rlike '^[^/?#]+$' and coalesce(path, '') rlike '^(/|$)'")
+             .select(rule.alias("rule"), "verdict", F.size(F.split("host", r"\.")).alias("labels"), long.alias("long"))
              .withColumn("digest", F.sha2("rule", 256)).withColumn("start", F.left("digest", F.lit(PREFIX))))
-    lengths = F.array(*[F.lit(n) for n, in rules.select("long").distinct().collect()]).cast("array<int>")
+    shapes = [F.struct(F.lit(r.labels).alias("labels"), F.lit(r.long).alias("long")) for r in rules.select("labels", "long").distinct().collect()]
     host, path = host_and_path("url")
     pages = pages.withColumns({"host": host, "path": path})
 
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.substring("path", F.lit(1), n))
-    expanded = (pages.select("host", "path").where("host != ''").distinct().select("host", "path", F.explode(suffixes).alias("suffix"))
-                .select("host", "path", "suffix", F.explode(prefixes).alias("prefix"))
-                .select("host", "path", F.sha2(F.concat("suffix", "prefix"), 256).alias("found")))
+    expanded = (pages.select("host", "path").where("host != ''").distinct()
+                .withColumns({"host_labels": F.size(F.split("host", r"\.")), "path_long": F.length("path")})
+                .select("*", F.explode(F.array(*shapes).cast("array<struct<labels:int,long:int>>")).alias("shape"))
+                .where("shape.labels <= host_labels and shape.long <= path_long")
+                .select("host", "path", F.expr("sha2(concat(substring_index(host, '.', -shape.labels), left(path, shape.long)), 256)").alias("found")))
     fits = (expanded.withColumn("start", F.left("found", F.lit(PREFIX))).join(rules, "start").where(F.col("found") == F.col("digest"))
             .groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "verdict", "rule")).alias("best")))
     return (pages.drop("rule", "verdict").join(fits, ["host", "path"], "left")
