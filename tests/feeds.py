@@ -6,6 +6,8 @@ Every id, user and amount below is made up for the tests.
 from __future__ import annotations
 
 import datetime
+import glob
+import os
 
 P_SCHEMA = ("txn_id string, user_id string, merchant string, amount string, currency string, created_at string, "
             "settled_at string, status string, received_at timestamp_ntz")
@@ -27,3 +29,13 @@ def lrow(external_id, amount="10.00", posting="2025-05-01", user="U1", currency=
 
 def frames(spark, p_rows, l_rows):
     return spark.createDataFrame(p_rows, P_SCHEMA), spark.createDataFrame(l_rows, L_SCHEMA)
+
+
+def land(df, folder, number):
+    """Put rows into a landing folder as its file ``number`` in order of arrival."""
+    made = f"{folder}-made-{number}"
+    df.coalesce(1).write.parquet(made)
+    os.makedirs(folder, exist_ok=True)
+    target = f"{folder}/{number}.parquet"
+    os.link(glob.glob(f"{made}/*.parquet")[0], target)
+    os.utime(target, (1_700_000_000 + number,) * 2)
