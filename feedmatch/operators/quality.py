@@ -6,6 +6,8 @@ large group of identical rows costs one partial result per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,23 @@ def _readable(name: str):
     return ok
 
 
+def _profile_column(raw: DataFrame, name: str, table_name: str) -> DataFrame:
+    c = F.col(name)
+    missing = c.isNull() if name == "received_at" else parsing.is_missing(c.cast("string"))
+    ok = _readable(name)
+    unreadable = ~missing & ~ok if name in _TYPED else F.lit(False)
+    return raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"), F.count_if(unreadable).alias("unreadable"),
+                   F.count_distinct(F.when(ok, c)).alias("distinct_values")).select(
+        F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "rows", "missing", "unreadable", "distinct_values")
+
+
 def profile(raw: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, missing cells, unreadable cells and distinct readable values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, name in enumerate(raw.columns):
-        c = F.col(name)
-        text = c.cast("string")
-        missing = c.isNull() if name == "received_at" else parsing.is_missing(text)
-        ok = _readable(name)
-        unreadable = ~missing & ~ok if name in _TYPED else F.lit(False)
-        aggs += [F.count_if(missing).alias(f"_m{i}"), F.count_if(unreadable).alias(f"_u{i}"),
-                 F.count_distinct(F.when(ok, c)).alias(f"_d{i}")]
-    agg = raw.agg(*aggs)
-    rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"),
-                     F.col("_rows").alias("rows"), F.col(f"_m{i}").alias("missing"),
-                     F.col(f"_u{i}").alias("unreadable"), F.col(f"_d{i}").alias("distinct_values"))
-            for i, name in enumerate(raw.columns)]
-    return agg.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    """Per column: rows, missing cells, unreadable cells and distinct readable values.
+
+    Each column is counted on its own, so a task holds the distinct values of one
+    column at a time, and a columnar feed is still read only once in all.
+    """
+    return reduce(DataFrame.unionByName, [_profile_column(raw, name, table_name) for name in raw.columns])
 
 
 def bad_required(raw: DataFrame, required: tuple[str, ...]):

@@ -39,6 +39,11 @@ def test_quality_profile_counts_missing_unreadable_and_distinct_cells(spark, fol
     assert len(found) == 19
 
 
+def test_quality_profile_never_holds_values_of_several_columns_at_once(spark, folder):
+    plan = jobs.feed_quality_profile(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_rows_with_unreadable_required_values_are_set_aside(spark, folder):
     assert rows(jobs.quarantine_unreadable_rows(spark, folder)) == [
         ("processor_txns", "t6", ARRIVED, "amount"), ("processor_txns", "t7", ARRIVED, "settled_at")]
