@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmatch.plans.reconcile import reconcile
 from feedmatch.sources.feeds import type_ledger, type_processor
@@ -76,6 +77,14 @@ def test_duplicate_alerts_count_every_copy_once(spark, landed, broken_off, tmp_p
     assert {tuple(x) for x in found.collect()} == {("a", 2, at(1), at(3)), ("b", 3, at(1), at(2))}
 
 
+def test_rows_that_are_their_own_keys_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.range(5).select(F.udf(lambda x: computed.add(1) or x, "long")("id").alias("id"))
+    changelog.write_batch(rows, rows, str(tmp_path), 0, ["id"])
+    assert computed.value == 5
+    assert sorted(x.id for x in changelog.current(spark, str(tmp_path), ["id"]).collect()) == list(range(5))
+
+
 def test_unposted_alerts_name_payments_without_a_timely_posting(spark, landed, broken_off, tmp_path):
     found = broken_off(lambda: alerts.unposted_alerts(spark, *landed, str(tmp_path / "out")))
     settled, due = datetime.datetime(2025, 5, 1), datetime.datetime(2025, 5, 4)
