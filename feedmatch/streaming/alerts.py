@@ -6,7 +6,7 @@
   postings (past a three-day allowance) set apart in a late-arrivals table.
 
 Each job reads landing folders as streams (``streaming.landing``), keeps its
-state in the stream checkpoint, and writes its result as a keyed change log
+state in the stream checkpoint or in tables beside it, and writes its result as a keyed change log
 (``streaming.changelog``) so a restart resumes after the last completed batch
 without repeating or losing anything.  The result does not depend on how the
 arrivals are cut into batches.
@@ -14,59 +14,48 @@ arrivals are cut into batches.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedmatch.functions.money import epoch_micros
 from feedmatch.sources.feeds import type_ledger, type_processor
-from feedmatch.sources.shipping import ship_package
 from feedmatch.streaming import changelog
 from feedmatch.streaming.landing import read_landing, run_available
 
-def _from_micros(c) -> F.Column:
-    return F.timestamp_add("MICROSECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-
 
 # Duplicate arrivals ---------------------------------------------------------------
 
-_DUP_OUT = T.StructType([T.StructField("txn_id", T.StringType()), T.StructField("copies", T.LongType()),
-                         T.StructField("first_us", T.LongType()), T.StructField("second_us", T.LongType())])
-_DUP_STATE = T.StructType([T.StructField("copies", T.LongType()), T.StructField("first_us", T.LongType()),
-                           T.StructField("second_us", T.LongType())])
+_ARRIVALS = "txn_id string, received_at timestamp_ntz"
+_ALERTS = "txn_id string, copies long, first_received timestamp_ntz, second_received timestamp_ntz"
 
 
-def _track_copies(key, batches, state):
-    """Per txn_id: number of copies and the two least arrival times (ties counted)."""
-    copies, first, second = (state.get if state.exists else (0, None, None))
-    times = [] if first is None else [first] + ([] if second is None else [second])
-    for pdf in batches:
-        copies += len(pdf)
-        times = sorted(times + pdf["received_us"].dropna().astype("int64").tolist())[:2]
-    first = times[0] if times else None
-    second = times[1] if len(times) > 1 else None
-    state.update((copies, first, second))
-    if copies >= 2:
-        yield pd.DataFrame({"txn_id": [key[0]], "copies": [copies], "first_us": [first], "second_us": [second]})
+def _repeated(arrivals: DataFrame) -> DataFrame:
+    """Ids that arrived more than once: copies and the two earliest arrival times (ties counted)."""
+    copies = Window.partitionBy("txn_id")
+    in_order = copies.orderBy(F.col("received_at").asc_nulls_last())
+    return (arrivals.select("txn_id", F.count(F.lit(1)).over(copies).alias("copies"), F.col("received_at").alias("first_received"),
+                            F.lead("received_at").over(in_order).alias("second_received"), F.row_number().over(in_order).alias("_place"))
+            .where("_place = 1 and copies > 1").drop("_place"))
 
 
 def duplicate_alerts(spark: SparkSession, processor_landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the duplicate-arrival stream to the end of the landed files; return current alerts."""
-    ship_package()
+    """Run the duplicate-arrival stream to the end of the landed files; return current alerts.
+
+    Each batch adds its ids and arrival times to a table in its own partition (a
+    retried batch replaces them) and looks up earlier arrivals of the same ids there.
+    """
     rows = type_processor(read_landing(spark, processor_landing, files_per_batch))
-    keyed = rows.where(F.col("txn_id").isNotNull()).select("txn_id", epoch_micros(F.col("received_at")).alias("received_us"))
-    alerts = keyed.groupBy("txn_id").applyInPandasWithState(
-        _track_copies, _DUP_OUT, _DUP_STATE, "update", GroupStateTimeout.NoTimeout)
+    keyed = rows.where(F.col("txn_id").isNotNull()).select("txn_id", "received_at")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch, f"{out}/alerts", batch_id, ["txn_id"])
-
-    run_available(alerts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    cur = changelog.current(spark, f"{out}/alerts", ["txn_id"], _DUP_OUT.simpleString())
-    return cur.select("txn_id", "copies", _from_micros(F.col("first_us")).alias("first_received"),
-                      _from_micros(F.col("second_us")).alias("second_received"))
+        batch.write.mode("overwrite").parquet(f"{out}/arrivals/batch_id={batch_id}")
+        # A later batch that was begun and not completed may have left rows; only batches up to this one count.
+        arrivals = spark.read.schema(f"{_ARRIVALS}, batch_id long").parquet(f"{out}/arrivals").where(F.col("batch_id") <= batch_id)
+        new = arrivals.where(F.col("batch_id") == batch_id).select("txn_id")
+        alerts = _repeated(arrivals.join(new, "txn_id", "left_semi"))
+        changelog.write_batch(alerts, alerts, f"{out}/alerts", batch_id, ["txn_id"])
+
+    run_available(keyed.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    return changelog.current(spark, f"{out}/alerts", ["txn_id"], _ALERTS).select("txn_id", "copies", "first_received", "second_received")
 
 
 # Payments without a timely posting -----------------------------------------------

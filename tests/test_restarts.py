@@ -77,6 +77,12 @@ def test_duplicate_alerts_count_every_copy_once(spark, landed, broken_off, tmp_p
     assert {tuple(x) for x in found.collect()} == {("a", 2, at(1), at(3)), ("b", 3, at(1), at(2))}
 
 
+def test_ties_and_missing_times_among_repeated_ids(spark):
+    rows = [("a", at(2)), ("a", at(1)), ("a", at(1)), ("b", None), ("b", at(3)), ("c", None), ("c", None), ("d", at(1))]
+    found = alerts._repeated(spark.createDataFrame(rows, "txn_id string, received_at timestamp_ntz"))
+    assert {tuple(x) for x in found.collect()} == {("a", 3, at(1), at(1)), ("b", 2, at(3), None), ("c", 2, None, None)}
+
+
 def test_rows_that_are_their_own_keys_are_computed_once(spark, tmp_path):
     computed = spark.sparkContext.accumulator(0)
     rows = spark.range(5).select(F.udf(lambda x: computed.add(1) or x, "long")("id").alias("id"))
