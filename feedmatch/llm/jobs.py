@@ -114,8 +114,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document is, learned from pairs of a good and a bad one."""
-    from feedmatch.llm.quality import fit_quality, score_quality
+    from feedmatch.llm.quality import describe, fit_quality, score_quality
 
-    model = fit_quality(_labelled(spark, folder, "quality"))
-    scored = score_quality(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").selectExpr("doc_id", "quality as label").where("label is not null")
+    model = fit_quality(describe(docs.where(~_held_out())).join(labels, "doc_id"))  # features are smaller to join than texts
+    scored = score_quality(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

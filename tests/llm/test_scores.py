@@ -3,7 +3,7 @@
 import random
 
 from feedmatch.llm.language import fit_languages, identify_languages
-from feedmatch.llm.quality import fit_quality, score_quality
+from feedmatch.llm.quality import features, fit_quality, score_quality
 from feedmatch.llm.toxicity import fit_toxicity, score_toxicity
 
 SYLLABLES = {"aa": "ka to mi ra su ne ho".split(), "bb": "sch ung ver keit lich ach".split()}
@@ -80,6 +80,13 @@ def test_good_texts_outrank_bad_ones(spark):
     assert all(0 <= x.score <= 1 for x in found.values())
 
 
+def test_every_labelled_text_teaches_quality(spark):
+    dice = random.Random(5)
+    known = labelled(spark, [(k, speech(dice, "aa", 50) + " |" * (k % 2), 1 - k % 2) for k in range(90)]).dropna()
+    model = fit_quality(known, group=20)
+    assert sum(features(x.text) @ model.weights < model.threshold for x in known.collect()) == 45
+
+
 def test_models_without_known_texts_score_everything_alike(spark):
     nothing, docs = spark.createDataFrame([], "text string, label int"), spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     for found in (score_toxicity(docs, fit_toxicity(nothing)), score_quality(docs, fit_quality(nothing))):
