@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmatch.operators.duplicates import flag_duplicates
 from feedmatch.operators.id_pass import id_pass
+from feedmatch.operators.skew import busy_keys
 from feedmatch.plans.reconcile import reconcile
 from feedmatch.plans.settings import summaries
 from feedmatch.rules import DEFAULT
@@ -29,6 +30,11 @@ def test_busy_ids_give_the_same_pairs(spark, null_safe, both, left, right, rows_
     assert same_multiset(rows_of_spark(rows), rows_of_spark(id_pass(*typed(spark), null_safe=null_safe)))
 
 
+def test_ids_with_many_pairs_are_spread_though_their_rows_are_few(spark):
+    counts = spark.createDataFrame([("a", 0, 3000, 2000), ("b", 0, 400, 600), ("c", 0, 200_000, 0)], "_key string, _kind int, _n_p long, _n_l long")
+    assert [(x._key, x._cells_p, x._cells_l) for x in busy_keys(counts).collect()] == [("a", 6, 4)]
+
+
 @pytest.mark.parametrize("rows_per_cell", [1, 1000])
 def test_duplicate_flags_of_busy_ids(spark, rows_per_cell):
     flagged = flag_duplicates(typed(spark)[0], "txn_id", "again", rows_per_cell)
