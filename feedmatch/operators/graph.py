@@ -5,8 +5,8 @@ hands its larger neighbours to its least neighbour, then its smaller ones.  The
 number of rounds grows with the logarithm of the graph's size, also on long
 chains, and the graph ends as stars around the least id of each component.  A
 round is two grouped minimums and two joins, with no node's neighbours gathered
-in one place; each round's edges are checkpointed, so a lost executor costs one
-round at most.
+in one place; each round's edges are stored, so a lost executor costs one round at
+most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmatch.sources.workdir import checkpoint_root
+from feedmatch.sources.workdir import stored
 
 
 def _hand_over(edges: DataFrame) -> DataFrame:
@@ -35,13 +35,12 @@ def _pull_in(edges: DataFrame) -> DataFrame:
 
 def stars(edges: DataFrame) -> DataFrame:
     """(id, root) for every node of ``edges`` (src, dst) but the least of its component, the root."""
-    checkpoint_root(edges.sparkSession)
-    now = (edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-           .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("hi") != F.col("lo"))).distinct()).checkpoint()
+    now = stored(edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                 .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("hi") != F.col("lo"))).distinct(), "edges")
     state = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo")))
     before, after = None, now.select(state).first()
     while before != after:
-        now = _pull_in(_hand_over(now)).checkpoint()
+        now = stored(_pull_in(_hand_over(now)), "edges")
         before, after = after, now.select(state).first()
     return now.select(F.col("hi").alias("id"), F.col("lo").alias("root"))
 
