@@ -43,27 +43,48 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_buffer(tokenizer), {}
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[k for x, k in vocabulary.items() if suffix and x.endswith(suffix)]] = True
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         split = [x.encode().lower().split() for x in texts]
         known = self.known
-        if new := set(chain.from_iterable(split)).difference(known):
+        found = [list(map(known.get, words)) for words in split]
+        gaps = [[k for k, x in enumerate(ids) if x is None] for ids in found]
+        if new := {words[k] for words, at in zip(split, gaps) for k in at}:
             if len(known) > CACHED:
-                known = {x: known[x] for words in split for x in words if x in known}
+                known = self.known = {x: y for words, ids in zip(split, found) for x, y in zip(words, ids) if y is not None}
             ends = {x: body for x in new if (body := x.rstrip(MARKS)) != x and body[-1:].isalnum()}
             parts = new.difference(ends).union(ends.values(), (x[len(body):] for x, body in ends.items()))
             self._learn(list(parts.difference(known)), known)
             known.update((x, known[body] + known[x[len(body):]]) for x, body in ends.items())
-        return (b"".join(map(known.__getitem__, words)) for words in split)
+            for words, ids, at in zip(split, found, gaps):
+                for k in at:
+                    ids[k] = known[words[k]]
+        return map(b"".join, found)
 
     def _learn(self, words: list[bytes], known: dict[bytes, bytes]) -> None:
-        """Encode words as one text and tell their ids apart by where they begin."""
+        """Encode words as one text and tell their ids apart.
+
+        A word of letters alone ends with the one id that ends a word.  Others, and
+        letters that become several words, are told apart by where their ids begin.
+        """
         texts = [x.decode() for x in words]
+        plain = [x for x in texts if x.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        last = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(last) == len(plain):
+            self._keep(plain, ids, [0, *last.tolist()], known)
+            texts = [x for x in texts if not x.isalpha()]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         begins = np.cumsum([0, *(len(x) + 1 for x in texts)])
-        edges = (4 * np.searchsorted([x for x, _ in found.offsets], begins)).tolist()
-        ids = np.array(found.ids, "<u4").tobytes()
-        known.update((word, ids[a:b]) for word, a, b in zip(words, edges[:-1], edges[1:], strict=True))
+        self._keep(texts, np.array(found.ids, "<u4"), np.searchsorted([x for x, _ in found.offsets], begins).tolist(), known)
+
+    @staticmethod
+    def _keep(texts: list[str], ids: np.ndarray, edges: list[int], known: dict[bytes, bytes]) -> None:
+        packed = ids.tobytes()
+        known.update((x.encode(), packed[4 * a : 4 * b]) for x, a, b in zip(texts, edges[:-1], edges[1:], strict=True))
 
 
 def _pieces(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame:

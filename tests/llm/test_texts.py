@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from feedmatch.llm import ngram_join
+from feedmatch.llm import ngram_join, packing
 from feedmatch.llm.contamination import find_contamination
 from feedmatch.llm.lines import deduplicate_lines
 from feedmatch.llm.ngram_join import near_duplicates, parities
@@ -111,6 +111,20 @@ def test_packing_keeps_every_token_once(spark, texts):
     assert len(filled) <= 1.2 * sum(filled.values()) / 256 + 1
 
 
+def test_encoder_goes_on_remembering_words_when_its_memory_is_full(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "CACHED", 4)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, "rb") as tokenizer:
+        encode = packing.Encoder(tokenizer.read())
+    whole = Tokenizer.from_file(file)
+    for text in ("one two three four five six", "six İzmir ǅ ʰa Ⅷ x² ﬁn", "Cafe\u0301, naïve *** six's", "six seven 八 ß", "six seven"):
+        (ids,) = encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert {b"six", b"seven"} <= encode.known.keys() and b"one" not in encode.known
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, items = frame(spark, []), spark.createDataFrame([], "item_id long, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
