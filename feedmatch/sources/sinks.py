@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from feedmatch.plans import analysis
 from feedmatch.plans.reconcile import summarize
+from feedmatch.sources.workdir import COMPACT
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("total_processor_rows", T.LongType()), T.StructField("total_ledger_rows", T.LongType()),
@@ -30,7 +31,7 @@ SUMMARY_SCHEMA = T.StructType([
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return a frame reading it back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPACT)
     return df.sparkSession.read.parquet(path)
 
 
@@ -40,9 +41,9 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """A CSV folder; each file has a header."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """A CSV folder; each file has a header.  Spark reads files in "gzip" back like plain ones."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, compression=compression)
 
 
 def write_ordered_csv(df: DataFrame, order: Column, path: str) -> None:
@@ -84,12 +85,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_result_sets(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
+def write_result_sets(reconciled: DataFrame, out_dir: str, compression: str = "none") -> dict[str, str]:
     """Write matched, exceptions, unmatched_processor and unmatched_ledger as CSV folders."""
     paths = {}
     for name, select in analysis.RESULT_SETS.items():
         paths[name] = f"{out_dir}/{name}"
-        write_csv(select(reconciled), paths[name])
+        write_csv(select(reconciled), paths[name], compression)
     return paths
 
 
@@ -124,10 +125,10 @@ def read_summary_figures(spark: SparkSession, path: str) -> DataFrame:
     return saved.select(F.inline(F.concat(totals, F.coalesce(types, F.slice(totals, 1, 0)))))
 
 
-def export_run(reconciled: DataFrame, out_dir: str) -> dict[str, str]:
+def export_run(reconciled: DataFrame, out_dir: str, compression: str = "none") -> dict[str, str]:
     """Stage the reconciled rows, write the four result sets and the summary; returns their paths."""
     staged = stage(reconciled, f"{out_dir}/_reconciled")
-    paths = write_result_sets(staged, out_dir)
+    paths = write_result_sets(staged, out_dir, compression)
     paths["summary"] = f"{out_dir}/summary.json"
     write_summary_json(with_exception_types(summarize(staged), staged), paths["summary"])
     return paths

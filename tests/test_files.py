@@ -2,6 +2,7 @@
 
 import datetime
 import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,14 @@ def test_csv_feeds_keep_their_own_columns_in_all_result_sets(spark, tmp_path):
         assert {"note_p", "note_l", "till.no", "branch"} <= set(found.columns)
         assert same_multiset(rows_of_spark(found), rows_of_spark(select(expected)))
     assert sinks.read_result_set(spark, str(tmp_path / "out"), "matched").first().note_p == note
+
+
+def test_result_sets_can_be_written_compressed(spark, tmp_path):
+    p, l = frames(spark, [prow(f"t{k}", merchant='Café, "A"\nB') for k in range(500)], [lrow(f"t{k}") for k in range(0, 500, 2)])
+    rows, sizes = {}, {}
+    for kind in ("none", "gzip"):
+        sinks.export_run(reconcile(type_processor(p), type_ledger(l)), f"{tmp_path}/{kind}", kind)
+        rows[kind] = [x for name in ("matched", "exceptions") for x in rows_of_spark(sinks.read_result_set(spark, f"{tmp_path}/{kind}", name))]
+        sizes[kind] = sum(os.path.getsize(x) for x in glob.glob(f"{tmp_path}/{kind}/*/*.csv*"))
+    assert len(rows["gzip"]) == 500 and same_multiset(rows["none"], rows["gzip"])
+    assert sizes["gzip"] < sizes["none"] / 3
