@@ -1,6 +1,7 @@
 """Streams that break off in the middle and are taken up again.  All rows are made up for the tests."""
 
 import datetime
+import random
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmatch.plans.reconcile import reconcile
+from feedmatch.rules import Rules
 from feedmatch.sources.feeds import type_ledger, type_processor
 from feedmatch.streaming import alerts, changelog, incremental
 from tests.feeds import frames, land, lrow, prow
@@ -62,6 +64,32 @@ def test_incremental_rows_equal_one_run_over_all(spark, landed, broken_off, tmp_
     assert Counter(found.collect()) == Counter(expected.collect())
 
 
+def test_pairs_of_earlier_batches_are_not_written_again(spark, tmp_path):
+    # All payments are of one user, currency and amount.
+    for number, k in enumerate("abc"):
+        for name, df in zip(("payments", "postings"), frames(spark, [prow(k, received=at(1 + number))], [lrow(k, received=at(1 + number))])):
+            land(df, tmp_path / name, number)
+    out = tmp_path / "out"
+    found = incremental.reconcile_stream(spark, str(tmp_path / "payments"), str(tmp_path / "postings"), str(out), buckets=4)
+    assert sorted(x.txn_id for x in found.collect()) == ["a", "b", "c"]
+    written = spark.read.parquet(str(out / "result" / "rows")).select("batch_id", "txn_id").collect()
+    assert sorted(map(tuple, written)) == [(0, "a"), (1, "b"), (2, "c")]
+
+
+@pytest.mark.parametrize("rules", [Rules(), Rules(one_to_one=True)])
+def test_rows_in_any_order_of_arrival_equal_one_run_over_all(spark, tmp_path, rules):
+    draw = random.Random(5)
+    ids = [None, *"abcdefghijklmnop"]
+    row = lambda make: make(draw.choice(ids), draw.choice(["7", "8"]), f"2025-05-0{draw.randint(1, 6)}", draw.choice(["U1", "U2", None]))
+    batches = [([row(prow) for _ in range(5)], [row(lrow) for _ in range(5)]) for _ in range(4)]
+    for number, rows in enumerate(batches):
+        for name, df in zip(("payments", "postings"), frames(spark, *rows)):
+            land(df, tmp_path / name, number)
+    found = incremental.reconcile_stream(spark, str(tmp_path / "payments"), str(tmp_path / "postings"), str(tmp_path / "out"), rules=rules, buckets=4)
+    p, l = frames(spark, *[sum(feed, []) for feed in zip(*batches)])
+    assert Counter(found.collect()) == Counter(reconcile(type_processor(p), type_ledger(l), rules).collect())
+
+
 def test_a_batch_reads_only_the_buckets_of_its_ids(spark, tmp_path):
     p, _ = frames(spark, [prow(f"t{k}") for k in range(200)], [])
     kept = incremental._keep(type_processor(p), ["txn_id"], str(tmp_path / "kept"), 0, 16)
